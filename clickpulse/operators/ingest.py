@@ -160,3 +160,20 @@ def ingest_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
     """Both outputs of one ingest run over a batch of raw clicks."""
     classified = classify_clicks(raw, dests, agents, stored_keys(archive, raw), centres)
     return IngestResult(accepted_events(classified), rejected_clicks(classified))
+
+
+def append_encoded_events(candidates: DataFrame, archive: DataFrame) -> DataFrame:
+    """Already-encoded rows to append, enforcing the stored key only.
+
+    ``candidates`` are parsed export rows. Rows whose method breaks the
+    column limit are dropped, rows whose key is already archived lose to the
+    stored row, and among the rest one row per key is kept: the smallest by
+    (dest, method, size, referral, agent, cluster), null cluster first, so
+    exact repeats collapse to one. Labels are kept as given.
+    """
+    fitting = candidates.filter(F.char_length("method") <= METHOD_MAX_CHARS)
+    fresh = fitting.join(stored_keys(archive, fitting).drop("_stored"), EVENT_KEY, "left_anti")
+    rank = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(
+        "dest", "method", "size", "referral", "agent", F.asc_nulls_first("cluster")))
+    return (fresh.withColumn("_rank", rank).filter(F.col("_rank") == 1)
+            .select(*EVENT_COLUMNS))

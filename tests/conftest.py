@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 import sys
@@ -9,7 +11,6 @@ import tempfile
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 import pytest
 
 REPO = Path(__file__).resolve().parents[1]
@@ -69,39 +70,42 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _normalize(frame: pd.DataFrame) -> pd.DataFrame:
-    """Timestamps as naive UTC text with microseconds, whatever their pandas type."""
-    out = frame.copy()
-    for c in out.columns:
-        s = out[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = [None if pd.isna(v) else pd.Timestamp(v).isoformat(sep=" ", timespec="microseconds")
-                      for v in s]
-    return out
-
-
-def rows_of(frame: pd.DataFrame) -> list[tuple]:
-    norm = _normalize(frame)
-    rows = []
-    for rec in norm.itertuples(index=False, name=None):
-        rows.append(tuple(rec))
-    return rows
+def _plain(v):
+    """A comparable Python value: times as naive UTC text, decimals as floats."""
+    if v is None:
+        return None
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v.isoformat(sep=" ", timespec="microseconds")
+    if isinstance(v, datetime.date):
+        return v.isoformat()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    return v
 
 
 def _key(row: tuple) -> tuple:
     return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
 
 
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_plain(v) for v in r) for r in df.collect()]
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [tuple(_plain(v) for v in r) for r in cur.fetchall()]
+
+
 def assert_same_rows(spark_df, con, sql: str, ordered: bool = False, float_tol: float = 1e-9):
     """Compare a Spark result with a DuckDB statement as multisets (or in order)."""
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
-    g = [tuple(_plain(v) for v in r) for r in g]
-    w = [tuple(_plain(v) for v in r) for r in w]
+    names, w = duck_rows(con, sql)
+    assert spark_df.columns == names, (spark_df.columns, names)
+    g = spark_rows(spark_df)
     assert len(g) == len(w), (len(g), len(w))
     if not ordered:
         g, w = sorted(g, key=_key), sorted(w, key=_key)
@@ -113,16 +117,3 @@ def assert_same_rows(spark_df, con, sql: str, ordered: bool = False, float_tol:
                 assert math.isclose(float(x), float(y), rel_tol=float_tol, abs_tol=float_tol), (a, b)
             else:
                 assert x == y, (a, b)
-
-
-def _plain(v):
-    """Numpy scalars to Python, integral floats stay floats."""
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        v = v.item()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)
-    return v
