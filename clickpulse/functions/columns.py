@@ -92,7 +92,7 @@ def decode_ipv4(packed: str | Column) -> Column:
         F.shiftrightunsigned(c, shift).bitwiseAND(255).cast("string")
         for shift in (24, 16, 8, 0)
     ]
-    return F.concat_ws(".", *parts)
+    return F.when(c.isNotNull(), F.concat_ws(".", *parts))
 
 
 def non_negative_mod(c: str | Column, buckets: int) -> Column:

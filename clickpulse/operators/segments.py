@@ -24,18 +24,22 @@ Centre = tuple[int, int, int, int, int]
 
 
 def current_model(centre_versions: DataFrame) -> DataFrame:
-    """Centres of the newest promoted version; never-promoted versions never go live."""
+    """All centres of the newest promoted version.
+
+    A version counts as promoted once it has a promotion time; versions never
+    promoted never go live, even when newer.
+    """
     promoted = centre_versions.filter(F.col("promoted_at").isNotNull())
     live = promoted.select(F.max("version")).scalar()
-    return promoted.filter(F.col("version") == live).select(*MODEL_COLUMNS)
+    return centre_versions.filter(F.col("version") == live).select(*MODEL_COLUMNS)
 
 
 def model_at(centre_versions: DataFrame, moment: datetime) -> DataFrame:
-    """Centres of the version with the latest promotion at or before ``moment``."""
+    """All centres of the version with the latest promotion at or before ``moment``."""
     promoted = centre_versions.filter(F.col("promoted_at").isNotNull()
                                       & (F.col("promoted_at") <= F.lit(moment)))
     last = promoted.select(F.max_by("version", "promoted_at")).scalar()
-    return promoted.filter(F.col("version") == last).select(*MODEL_COLUMNS)
+    return centre_versions.filter(F.col("version") == last).select(*MODEL_COLUMNS)
 
 
 def collect_centres(model: DataFrame, max_centres: int = MAX_MODEL_CENTRES) -> list[Centre]:

@@ -122,7 +122,6 @@ keys AS (SELECT DISTINCT ts, key, src FROM event_archive),
 model AS (
   SELECT id, src, dest, referral, agent FROM centre_versions
   WHERE version = (SELECT max(version) FROM centre_versions WHERE promoted_at IS NOT NULL)
-    AND promoted_at IS NOT NULL
 ),
 enc AS (
   SELECT c.src, c.dest, c.method, c.ts, c.key, c.size, c.referral, c.agent,

@@ -70,8 +70,7 @@ def refresh_model(spark: SparkSession, data_dir: str, history: str = "all") -> D
 
 CURRENT_MODEL_SQL = """
 SELECT version, id, src, dest, referral, agent FROM centre_versions
-WHERE promoted_at IS NOT NULL
-  AND version = (SELECT max(version) FROM centre_versions WHERE promoted_at IS NOT NULL)
+WHERE version = (SELECT max(version) FROM centre_versions WHERE promoted_at IS NOT NULL)
 """
 
 _SQ = "CAST(CAST(e.{c} AS BIGINT) - m.{c} AS DOUBLE)"
@@ -104,7 +103,7 @@ PUBLISH_STAGED_SQL = """
 WITH promoted AS (SELECT max(version) AS v FROM centre_versions WHERE promoted_at IS NOT NULL),
 candidate AS (
   SELECT max(version) AS v FROM centre_versions
-  WHERE promoted_at IS NULL
+  WHERE version NOT IN (SELECT version FROM centre_versions WHERE promoted_at IS NOT NULL)
     AND version > COALESCE((SELECT v FROM promoted), -9223372036854775808)
 ),
 cand_rows AS (SELECT * FROM centre_versions WHERE version = (SELECT v FROM candidate)),
