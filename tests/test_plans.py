@@ -10,10 +10,10 @@ from clickpulse.plans import common, dashboard, ingest as ingest_plans, store
 from clickpulse.sources import tables
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -37,8 +37,8 @@ def test_lookups_are_broadcast_and_labels_need_no_shuffle(spark, sf_dir):
     assert text.count("BroadcastHashJoin LeftOuter") >= 3 and "SortMergeJoin" not in text
     events = tables.read_event_archive(spark, sf_dir).drop("cluster")
     centres = segments.collect_centres(common.live_model(spark, sf_dir))
-    labelled = plan(segments.label_events(events, centres))
-    assert "Exchange" not in labelled and "WholeStageCodegen" in labelled
+    labelled = plan(segments.label_events(events, centres), "simple")
+    assert "Exchange" not in labelled and "*(1) Project" in labelled
 
 
 def test_no_python_udfs(spark, sf_dir):
