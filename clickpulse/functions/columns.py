@@ -105,35 +105,36 @@ def non_negative_mod(c: str | Column, buckets: int) -> Column:
 def centre_score(centre: Sequence[int], features: Sequence[str] = FEATURE_COLUMNS) -> Column:
     """Squared distance of a click to one centre.
 
-    Differences are taken exactly as 64-bit integers (two 32-bit ids can differ
-    by more than an int holds), then squared and summed in double precision in
-    feature order.
+    Differences are exact: both ids are 32-bit integers, so each is exact as
+    a double and so is their difference (below 2^33), which is the 64-bit
+    integer difference. Squares and their sum are taken in double precision,
+    in feature order. ``features`` may name the ids or their double copies.
     """
     score = None
     for name, coord in zip(features, centre):
-        diff = (F.col(name).cast("long") - F.lit(int(coord)).cast("long")).cast("double")
+        diff = F.col(name).cast("double") - F.lit(float(int(coord)))
         term = diff * diff
         score = term if score is None else score + term
     return score
 
 
-def nearest_centre(centres: Sequence[Sequence[int]],
-                   features: Sequence[str] = FEATURE_COLUMNS) -> Column:
-    """Id of the centre with the least score; ties go to the lowest id.
+def nearest_of_scores(centres: Sequence[Sequence[int]], scores: Sequence[str | Column]) -> Column:
+    """Id of the centre with the least score, given one score column per centre.
 
-    ``centres`` holds ``(id, src, dest, referral, agent)`` tuples, a model small
-    enough to inline into the plan. Each event is compared with every centre in
-    one projection, so labelling needs neither a join nor a shuffle. With no
-    centres the label is NULL.
+    The least score is found with ``least`` over plain doubles; the ``CASE``
+    then walks the centres in id order, so a tie goes to the lowest id.
     """
     if not centres:
         return F.lit(None).cast("int")
-    candidates = [
-        F.struct(centre_score(c[1:], features).alias("score"), F.lit(int(c[0])).alias("id"))
-        for c in centres
-    ]
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return best.getField("id")
+    cols = [col_of(s) for s in scores]
+    best = cols[0] if len(cols) == 1 else F.least(*cols)
+    order = sorted(range(len(centres)), key=lambda i: int(centres[i][0]))
+    pick = None
+    for i in order:
+        hit = cols[i] == best
+        pick = F.when(hit, F.lit(int(centres[i][0]))) if pick is None else pick.when(
+            hit, F.lit(int(centres[i][0])))
+    return pick.cast("int")
 
 
 def round_half_up(x: str | Column) -> Column:

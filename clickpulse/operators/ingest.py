@@ -28,9 +28,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import decision, nearest_centre
+from clickpulse.functions.columns import decision, nearest_of_scores
 from clickpulse.operators.joins import broadcast_if_small
-from clickpulse.operators.segments import Centre
+from clickpulse.operators.segments import Centre, with_centre_scores
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_KEY, METHOD_MAX_CHARS, RAW_CLICK_COLUMNS
 
 REJECT_REASONS = [
@@ -112,16 +112,13 @@ def classify_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
         F.when(F.col("_rank") > 1, F.lit("duplicate_key")),
     )
     result = ranked.withColumn("reason", final_reason)
-    label = F.when(F.col("reason").isNull(), _label(centres))
-    return result.select(*RAW_CLICK_COLUMNS, "dest_id", "referral_id", "agent_id",
+    scored, scores = with_centre_scores(result, centres,
+                                        ["src", "dest_id", "referral_id", "agent_id"])
+    label = F.when(F.col("reason").isNull(), nearest_of_scores(centres, scores))
+    return scored.select(*RAW_CLICK_COLUMNS, "dest_id", "referral_id", "agent_id",
                          "reason", label.alias("cluster"))
 
 
-def _label(centres: Sequence[Centre]) -> Column:
-    """Nearest centre over the encoded features of a classified click."""
-    return nearest_centre(centres, ["src", "dest_id", "referral_id", "agent_id"])
-
-
 def accepted_events(classified: DataFrame) -> DataFrame:
     """The kept clicks as stored events, strings replaced by ids."""
     return (classified.filter(F.col("reason").isNull())

@@ -1,8 +1,8 @@
 """Segment model: live centres, nearest-centre labels and model publication.
 
 A model is a handful of centres (k = 20 by default). Labelling compares every
-event with every centre inside one projection, with the centres inlined as
-literals, so it needs no join and no shuffle. The model size is checked
+event with every centre in plain column arithmetic, with the centres inlined
+as literals, so it needs no join and no shuffle. The model size is checked
 before it is inlined.
 """
 
@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import nearest_centre, round_half_up
+from clickpulse.functions.columns import centre_score, nearest_of_scores, round_half_up
 from clickpulse.schemas import FEATURE_COLUMNS, MODEL_COLUMNS
 
 # Largest model inlined into a labelling projection.
@@ -54,9 +54,31 @@ def collect_centres(model: DataFrame, max_centres: int = MAX_MODEL_CENTRES) -> l
     return sorted((int(r[0]), int(r[1]), int(r[2]), int(r[3]), int(r[4])) for r in rows)
 
 
-def label_events(events: DataFrame, centres: Sequence[Centre], name: str = "cluster") -> DataFrame:
+def with_centre_scores(events: DataFrame, centres: Sequence[Centre],
+                       features: Sequence[str] = FEATURE_COLUMNS,
+                       prefix: str = "_score") -> tuple[DataFrame, list[str]]:
+    """Add one squared-distance column per centre; returns the frame and the names.
+
+    The four ids are turned into doubles once, and the scores form their own
+    projection, so finding the least one and the centre holding it reads
+    each score instead of recomputing it.
+    """
+    names = [f"{prefix}_{i}" for i in range(len(centres))]
+    if not centres:
+        return events, names
+    doubles = [f"{prefix}_x{i}" for i in range(len(features))]
+    as_double = events.withColumns(
+        {d: F.col(f).cast("double") for d, f in zip(doubles, features)})
+    scored = as_double.withColumns(
+        {n: centre_score(c[1:], doubles) for n, c in zip(names, centres)}).drop(*doubles)
+    return scored, names
+
+
+def label_events(events: DataFrame, centres: Sequence[Centre], name: str = "cluster",
+                 features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Add the id of each event's nearest centre (NULL when there are none)."""
-    return events.withColumn(name, nearest_centre(centres))
+    scored, scores = with_centre_scores(events, centres, features)
+    return scored.withColumn(name, nearest_of_scores(centres, scores)).drop(*scores)
 
 
 def assign_cluster(events: DataFrame, model: DataFrame) -> DataFrame:
