@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import decode_ipv4, encode_ipv4
-from clickpulse.operators import counters, reports
+from clickpulse.operators import counters, ranges, reports
 from clickpulse.plans import common
 from clickpulse.session import require_utc
 from clickpulse.sources import tables
@@ -71,6 +71,12 @@ def encode_ip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
                          encode_ipv4("last").alias("last_ip"))
 
 
+def clicks_per_ip_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clicks and distinct sources per range of the address-range file."""
+    return ranges.clicks_per_range(tables.read_click_log(spark, data_dir),
+                                   tables.read_ip_ranges(spark, data_dir))
+
+
 def _dotted(col: str) -> str:
     unsigned = f"(CAST({col} AS BIGINT) + CASE WHEN {col} < 0 THEN 4294967296 ELSE 0 END)"
     parts = [f"CAST(({unsigned} >> {s}) & 255 AS VARCHAR)" for s in (24, 16, 8, 0)]
@@ -217,3 +223,23 @@ SELECT first, last,
   CAST(CASE WHEN lv >= 2147483648 THEN lv - 4294967296 ELSE lv END AS INTEGER) AS last_ip
 FROM nums
 """
+
+CLICKS_PER_IP_RANGE_SQL = f"""
+WITH packed AS ({ENCODE_IP_RANGES_SQL}),
+bounds AS (
+  SELECT DISTINCT first, last,
+         CAST(first_ip AS BIGINT) + CASE WHEN first_ip < 0 THEN 4294967296 ELSE 0 END AS lo,
+         CAST(last_ip AS BIGINT) + CASE WHEN last_ip < 0 THEN 4294967296 ELSE 0 END AS hi
+  FROM packed WHERE first_ip IS NOT NULL AND last_ip IS NOT NULL
+),
+valid AS (SELECT * FROM bounds WHERE lo <= hi),
+sources AS (
+  SELECT src, count(*) AS clicks,
+         CAST(src AS BIGINT) + CASE WHEN src < 0 THEN 4294967296 ELSE 0 END AS u
+  FROM click_log WHERE src IS NOT NULL GROUP BY src
+)
+SELECT v.first, v.last, CAST(COALESCE(sum(s.clicks), 0) AS BIGINT) AS clicks,
+       CAST(count(s.src) AS BIGINT) AS sources
+FROM valid v LEFT JOIN sources s ON s.u BETWEEN v.lo AND v.hi
+GROUP BY v.first, v.last
+"""
