@@ -118,20 +118,27 @@ def centre_score(centre: Sequence[int], features: Sequence[str] = FEATURE_COLUMN
     return score
 
 
-def nearest_of_scores(centres: Sequence[Sequence[int]], scores: Sequence[str | Column]) -> Column:
+def least_score(scores: Sequence[str | Column]) -> Column:
+    cols = [col_of(s) for s in scores]
+    return cols[0] if len(cols) == 1 else F.least(*cols)
+
+
+def nearest_of_scores(centres: Sequence[Sequence[int]], scores: Sequence[str | Column],
+                      best: str | Column | None = None) -> Column:
     """Id of the centre with the least score, given one score column per centre.
 
-    The least score is found with ``least`` over plain doubles; the ``CASE``
-    then walks the centres in id order, so a tie goes to the lowest id.
+    ``best`` is the least score; pass it as a column computed beforehand so
+    it is evaluated once per row rather than in every branch. The ``CASE``
+    walks the centres in id order, so a tie goes to the lowest id.
     """
     if not centres:
         return F.lit(None).cast("int")
     cols = [col_of(s) for s in scores]
-    best = cols[0] if len(cols) == 1 else F.least(*cols)
+    best_col = least_score(cols) if best is None else col_of(best)
     order = sorted(range(len(centres)), key=lambda i: int(centres[i][0]))
     pick = None
     for i in order:
-        hit = cols[i] == best
+        hit = cols[i] == best_col
         pick = F.when(hit, F.lit(int(centres[i][0]))) if pick is None else pick.when(
             hit, F.lit(int(centres[i][0])))
     return pick.cast("int")

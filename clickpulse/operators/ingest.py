@@ -1,7 +1,7 @@
 """Batch ingest of raw clicks.
 
 Each click's URL, referral and agent strings are replaced by dictionary ids
-through three broadcast lookups, the row is checked against the stored
+through three lookups (broadcast when the dictionaries are small), the row is checked against the stored
 column limits and the stored keys, one row is kept per key, and the kept rows
 get the id of their nearest segment centre.
 
@@ -28,9 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import decision, nearest_of_scores
-from clickpulse.operators.joins import broadcast_if_small
-from clickpulse.operators.segments import Centre, with_centre_scores
+from clickpulse.functions.columns import decision
+from clickpulse.operators.segments import Centre, nearest_label, with_centre_scores
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_KEY, METHOD_MAX_CHARS, RAW_CLICK_COLUMNS
 
 REJECT_REASONS = [
@@ -45,9 +44,14 @@ def encode_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame) -> DataFr
     Left joins keep every click; a NULL id means the string has no entry
     (NULL strings never match). The URL dictionary is joined twice, once for
     the destination and once for the referral.
+
+    The dictionaries are not hinted: Spark broadcasts a side whose estimated
+    size is under ``spark.sql.autoBroadcastJoinThreshold`` (dictionaries from
+    line files are far below it) and plans a shuffled join otherwise, and
+    adaptive execution checks again with the measured size. That keeps the
+    size check without an extra job per dictionary.
     """
-    urls = broadcast_if_small(dests)
-    names = broadcast_if_small(agents)
+    urls, names = dests, agents
     by_dest = urls.select(F.col("url").alias("_dest_url"), F.col("id").alias("dest_id"))
     by_ref = urls.select(F.col("url").alias("_ref_url"), F.col("id").alias("referral_id"))
     by_agent = names.select(F.col("name").alias("_agent_name"), F.col("id").alias("agent_id"))
@@ -114,7 +118,7 @@ def classify_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
     result = ranked.withColumn("reason", final_reason)
     scored, scores = with_centre_scores(result, centres,
                                         ["src", "dest_id", "referral_id", "agent_id"])
-    label = F.when(F.col("reason").isNull(), nearest_of_scores(centres, scores))
+    label = F.when(F.col("reason").isNull(), nearest_label(centres, scores))
     return scored.select(*RAW_CLICK_COLUMNS, "dest_id", "referral_id", "agent_id",
                          "reason", label.alias("cluster"))
 

@@ -11,10 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import centre_score, nearest_of_scores, round_half_up
+from clickpulse.functions.columns import (
+    centre_score,
+    least_score,
+    nearest_of_scores,
+    round_half_up,
+)
 from clickpulse.schemas import FEATURE_COLUMNS, MODEL_COLUMNS
 
 # Largest model inlined into a labelling projection.
@@ -57,11 +62,12 @@ def collect_centres(model: DataFrame, max_centres: int = MAX_MODEL_CENTRES) -> l
 def with_centre_scores(events: DataFrame, centres: Sequence[Centre],
                        features: Sequence[str] = FEATURE_COLUMNS,
                        prefix: str = "_score") -> tuple[DataFrame, list[str]]:
-    """Add one squared-distance column per centre; returns the frame and the names.
+    """Add one squared-distance column per centre and the least of them.
 
-    The four ids are turned into doubles once, and the scores form their own
-    projection, so finding the least one and the centre holding it reads
-    each score instead of recomputing it.
+    Returns the frame and the names: the score columns, then the least score.
+    The four ids are turned into doubles once, and the scores and their
+    minimum are projections of their own, so the centre holding the minimum
+    is found by reading columns instead of recomputing them.
     """
     names = [f"{prefix}_{i}" for i in range(len(centres))]
     if not centres:
@@ -71,14 +77,22 @@ def with_centre_scores(events: DataFrame, centres: Sequence[Centre],
         {d: F.col(f).cast("double") for d, f in zip(doubles, features)})
     scored = as_double.withColumns(
         {n: centre_score(c[1:], doubles) for n, c in zip(names, centres)}).drop(*doubles)
-    return scored, names
+    best = f"{prefix}_best"
+    return scored.withColumn(best, least_score(names)), names + [best]
+
+
+def nearest_label(centres: Sequence[Centre], scores: Sequence[str]) -> Column:
+    """The label column for the names returned by :func:`with_centre_scores`."""
+    if not centres:
+        return F.lit(None).cast("int")
+    return nearest_of_scores(centres, scores[:-1], scores[-1])
 
 
 def label_events(events: DataFrame, centres: Sequence[Centre], name: str = "cluster",
                  features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Add the id of each event's nearest centre (NULL when there are none)."""
     scored, scores = with_centre_scores(events, centres, features)
-    return scored.withColumn(name, nearest_of_scores(centres, scores)).drop(*scores)
+    return scored.withColumn(name, nearest_label(centres, scores)).drop(*scores)
 
 
 def assign_cluster(events: DataFrame, model: DataFrame) -> DataFrame:
