@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import decision
+from clickpulse.operators.constraints import enforce_keys, validate_rows
 from clickpulse.operators.segments import Centre, nearest_label, with_centre_scores
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_KEY, METHOD_MAX_CHARS, RAW_CLICK_COLUMNS
 
@@ -172,9 +173,12 @@ def append_encoded_events(candidates: DataFrame, archive: DataFrame) -> DataFram
     (dest, method, size, referral, agent, cluster), null cluster first, so
     exact repeats collapse to one. Labels are kept as given.
     """
-    fitting = candidates.filter(F.char_length("method") <= METHOD_MAX_CHARS)
-    fresh = fitting.join(stored_keys(archive, fitting).drop("_stored"), EVENT_KEY, "left_anti")
-    rank = F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy(
-        "dest", "method", "size", "referral", "agent", F.asc_nulls_first("cluster")))
-    return (fresh.withColumn("_rank", rank).filter(F.col("_rank") == 1)
-            .select(*EVENT_COLUMNS))
+    fitting, _ = validate_rows(candidates, not_null=[], max_chars={"method": METHOD_MAX_CHARS})
+    archived = archive.select(*EVENT_KEY)
+    span = fitting.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if span["lo"] is not None:
+        archived = archived.filter(F.col("ts").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    order = [F.asc(c) for c in ["dest", "method", "size", "referral", "agent"]] + [
+        F.asc_nulls_first("cluster")]
+    kept, _ = enforce_keys(fitting.select(*EVENT_COLUMNS), EVENT_KEY, archived, order)
+    return kept

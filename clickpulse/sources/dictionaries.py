@@ -8,12 +8,28 @@ the empty string, meaning "no referral".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import AGENT_MAX_CHARS, URL_MAX_CHARS
 
 
+def read_line_file(spark: SparkSession, path: str) -> DataFrame:
+    """A dictionary text file as ``(line_no bigint, line string)``, 0-based.
+
+    The file is read whole, one row per file, because line numbers are its
+    ids and need the file's order; dictionary files are small. Lines end in
+    LF or CRLF, and a final line break adds no empty line, since an empty last
+    entry would duplicate the "no referral" entry. An empty file has no lines.
+    """
+    text = spark.read.text(path, wholetext=True)
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
+    parts = F.when(F.col("value") == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(body, r"\r?\n", -1))
+    lines = text.select(F.posexplode(parts).alias("line_no", "line"))
+    return lines.select(F.col("line_no").cast("long"), "line")
+
+
 def _first_of_each_text(lines: DataFrame, max_chars: int) -> DataFrame:
     fit = lines.filter(F.char_length("line") <= max_chars)
     return fit.groupBy("line").agg(F.min("line_no").alias("line_no"))

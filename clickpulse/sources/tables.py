@@ -94,3 +94,16 @@ def stored_events(archive: DataFrame) -> DataFrame:
 
 def read_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_events(read_event_archive(spark, data_dir))
+
+
+def append_events(events: DataFrame, path: str) -> None:
+    """Append checked events to the events table at ``path``, one folder per day.
+
+    Day folders let time-bounded reads (windows, expiry, key checks for a
+    batch) skip whole days; rows are sorted by time inside each file so row
+    group statistics prune further.
+    """
+    (events.select(*EVENT_COLUMNS)
+     .withColumn("day", F.to_date("ts"))
+     .sortWithinPartitions("day", "ts")
+     .write.mode("append").partitionBy("day").parquet(path))

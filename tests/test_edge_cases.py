@@ -200,3 +200,29 @@ def test_counter_rate_keeps_the_last_minute(spark):
     got = counters.counter_rate(samples).orderBy("sample_ms").collect()
     assert got[0][0] == 139_000 and got[-1][0] == 199_000
     assert all(r[1] == 10.0 for r in got)
+
+
+def test_line_file_reader_ignores_the_final_line_break(spark, tmp_path):
+    for name, text in (("with", "a\nb\n"), ("without", "a\nb"), ("crlf", "a\r\nb\r\n")):
+        path = tmp_path / f"{name}.txt"
+        path.write_bytes(text.encode())
+        lines = dictionaries.read_line_file(spark, str(path))
+        got = sorted(tuple(r) for r in dictionaries.build_dest_dictionary(lines).collect())
+        assert got == [(0, "a"), (1, "b"), (2, "")]
+
+
+def test_constraints_split_rows_without_losing_any(spark):
+    from clickpulse.operators.constraints import enforce_keys, validate_rows
+
+    t = utc(2026, 3, 2, 10)
+    rows = spark.createDataFrame([
+        event(1, t, key=1), event(1, t, key=1, dest=5), event(2, t, key=2, method="POST"),
+        event(3, None, key=3), event(4, t, key=4)], EVENT_SCHEMA)
+    ok, bad = validate_rows(rows)
+    assert sorted(r["reject_reason"] for r in bad.collect()) == ["method_too_long", "null_ts"]
+    stored = spark.createDataFrame([(4, t, 4)], "src int, ts timestamp, key long")
+    kept, lost = enforce_keys(ok, existing=stored)
+    assert sorted((r["src"], r["dest"]) for r in kept.collect()) == [(1, 0)]
+    assert sorted((r["src"], r["reject_reason"]) for r in lost.collect()) == [
+        (1, "duplicate_key"), (4, "stored_key")]
+    assert ok.count() + bad.count() == rows.count()
