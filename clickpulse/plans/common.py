@@ -20,8 +20,8 @@ SNAPSHOT_END = "2026-03-02 11:00:00"
 REPLAY_START = "2026-03-02 09:55:00"
 REPLAY_END = "2026-03-02 10:00:00"
 
-# SQL that states the stored events over the archive table, shared by the
-# reference queries below the jobs (DuckDB dialect).
+# The stored events stated in SQL over the archive table (DuckDB dialect),
+# shared by the SQL statements that restate each job's result for testing.
 STORED_EVENTS_SQL = """
 SELECT DISTINCT src, dest, method, ts, key, size, referral, agent, cluster
 FROM event_archive
