@@ -98,3 +98,41 @@ def test_watermarked_rollups_never_overcount(spark, sf_dir, scratch):
     joined = got.join(exact, (got.second_ts == exact.second_ts) & (got.src == exact.src))
     assert joined.filter(F.col("counts") > F.col("count_values")).count() == 0
     assert got.count() > 0
+
+
+def test_replayed_batch_changes_nothing(spark, sf_dir, scratch):
+    """A micro-batch delivered again with the same id leaves the same outputs."""
+    from clickpulse.streaming.ingest_stream import _process
+
+    cfg = ingest_stream.IngestStreamConfig(
+        output=f"{scratch}/out", dests=common.dest_dictionary(spark, sf_dir),
+        agents=common.agent_dictionary(spark, sf_dir),
+        archive=tables.read_event_archive(spark, sf_dir),
+        centre_versions=lambda: tables.read_centre_versions(spark, sf_dir), export_buckets=8)
+    clicks = tables.read_click_log(spark, sf_dir)
+    half = F.pmod(F.col("key"), F.lit(2))
+    first, second = clicks.filter(half == 0), clicks.filter(half == 1)
+    process = _process(cfg)
+    process(first, 0)
+    process(second, 1)
+    before = _sorted_rows(ingest_stream.read_ingested(spark, cfg.output))
+    exported = _sorted_rows(ingest_stream.read_exported(spark, cfg.output))
+    process(second, 1)
+    assert _sorted_rows(ingest_stream.read_ingested(spark, cfg.output)) == before
+    assert _sorted_rows(ingest_stream.read_exported(spark, cfg.output)) == exported
+
+
+def test_replayed_rollup_batch_changes_nothing(spark, sf_dir, scratch):
+    from clickpulse.streaming.rollups_stream import _process
+
+    events = common.events(spark, sf_dir)
+    half = F.pmod(F.hash(*EVENT_COLUMNS), F.lit(2))
+    first, second = events.filter(half == 0), events.filter(half == 1)
+    redelivered = first.filter(F.col("key") % 10 == 0)
+    process = _process(f"{scratch}/out")
+    process(first, 0)
+    process(second.unionByName(redelivered), 1)
+    once = _sorted_rows(rollups_stream.read_rollups(spark, f"{scratch}/out"))
+    process(second.unionByName(redelivered), 1)
+    assert _sorted_rows(rollups_stream.read_rollups(spark, f"{scratch}/out")) == once
+    assert once == _sorted_rows(rollups_stream.rollup_rows(events))
