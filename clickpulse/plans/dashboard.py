@@ -51,6 +51,16 @@ def moving_cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame
                                                common.REPLAY_START, common.REPLAY_END, 60)
 
 
+DASHBOARD_WINDOWS = (5, 10, 60)
+
+
+def dashboard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three panels over 5, 10 and 60 second windows at the snapshot instant."""
+    return reports.multi_window_panels(common.events(spark, data_dir),
+                                       common.dest_dictionary(spark, data_dir),
+                                       common.SNAPSHOT_NOW, list(DASHBOARD_WINDOWS), 10)
+
+
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per second over about the last minute of polled counters."""
     return counters.counter_rate(tables.read_counter_samples(spark, data_dir))
@@ -243,3 +253,36 @@ SELECT v.first, v.last, CAST(COALESCE(sum(s.clicks), 0) AS BIGINT) AS clicks,
 FROM valid v LEFT JOIN sources s ON s.u BETWEEN v.lo AND v.hi
 GROUP BY v.first, v.last
 """
+
+
+def _panels_sql(cutoff: str, seconds: int) -> str:
+    return f"""
+SELECT {seconds} AS window_seconds, * FROM (
+  SELECT 'top_users' AS panel, CAST(row_number() OVER (ORDER BY counts DESC, src) AS INTEGER) AS rank,
+         {_dotted('src')} AS label, counts
+  FROM (SELECT src, count(*) AS counts FROM events
+        WHERE date_trunc('second', ts) >= TIMESTAMPTZ '{cutoff}'
+        GROUP BY src ORDER BY counts DESC, src LIMIT 10)
+  UNION ALL
+  SELECT 'top_dests', CAST(row_number() OVER (ORDER BY counts DESC, url) AS INTEGER), url, counts
+  FROM (SELECT d.url, count(*) AS counts FROM events e JOIN dict d ON e.dest = d.id
+        WHERE date_trunc('second', e.ts) >= TIMESTAMPTZ '{cutoff}'
+        GROUP BY d.url ORDER BY counts DESC, d.url LIMIT 10)
+  UNION ALL
+  SELECT 'clusters', CAST(row_number() OVER (ORDER BY cluster) AS INTEGER),
+         CAST(cluster AS VARCHAR), counts
+  FROM (SELECT cluster, count(*) AS counts FROM events
+        WHERE date_trunc('second', ts) >= TIMESTAMPTZ '{cutoff}' AND cluster IS NOT NULL
+        GROUP BY cluster)
+)"""
+
+
+DASHBOARD_WINDOWS_SQL = f"""
+WITH events AS ({common.STORED_EVENTS_SQL}),
+dict AS ({DEST_DICTIONARY_SQL})
+{_panels_sql('2026-03-02 09:59:55+00', 5)}
+UNION ALL
+{_panels_sql('2026-03-02 09:59:50+00', 10)}
+UNION ALL
+{_panels_sql('2026-03-02 09:59:00+00', 60)}
+"""
