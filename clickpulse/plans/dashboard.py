@@ -8,7 +8,6 @@ test suite runs both and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import decode_ipv4, encode_ipv4
 from clickpulse.operators import counters, ranges, reports

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import epoch_micros, utc_day
 from clickpulse.operators import ingest, rollups
