@@ -73,21 +73,46 @@ def _field_reason() -> Column:
             .when(F.col("agent_id").isNull(), F.lit("unknown_agent")))
 
 
+# Distinct hours of a batch turned into time-range filters on the archive;
+# beyond this many the filter falls back to the batch's overall time span.
+MAX_KEY_HOURS = 256
+
+
+def time_scope(clicks: DataFrame, ts_col: str = "ts") -> Column | None:
+    """A filter on ``ts`` covering every hour the clicks fall in, or None if empty.
+
+    Late and future-dated clicks stretch a batch's overall time span far
+    beyond the few hours that hold its rows; a union of hour ranges keeps the
+    archive read to those hours, and Parquet skips the rest by statistics.
+    """
+    hours = (clicks.select(F.date_trunc("hour", ts_col).alias("h")).filter(F.col("h").isNotNull())
+             .distinct().limit(MAX_KEY_HOURS + 1).collect())
+    if not hours:
+        return None
+    ts = F.col(ts_col)
+    if len(hours) > MAX_KEY_HOURS:
+        span = clicks.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
+        return (ts >= F.lit(span["lo"])) & (ts <= F.lit(span["hi"]))
+    starts = sorted(r["h"] for r in hours)
+    scope = None
+    for h in starts:
+        part = (ts >= F.lit(h)) & (ts < F.lit(h) + F.expr("INTERVAL 1 HOUR"))
+        scope = part if scope is None else scope | part
+    return scope
+
+
 def stored_keys(archive: DataFrame, clicks: DataFrame | None = None) -> DataFrame:
     """Distinct ``(ts, key, src)`` of the archive, with a ``_stored`` flag.
 
     Every exported copy counts, committed or still in a temporary directory,
     so a click is never stored twice. When ``clicks`` is given, only archive
-    rows inside the clicks' time span are read: a key cannot match outside
-    it, and the range filter lets the scan skip the older archive.
+    rows in the hours the clicks fall in are read: a key cannot match outside
+    them, since the key includes the time.
     """
     keys = archive.select(*EVENT_KEY)
     if clicks is not None:
-        span = clicks.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-        if span["lo"] is None:
-            keys = keys.limit(0)
-        else:
-            keys = keys.filter((F.col("ts") >= F.lit(span["lo"])) & (F.col("ts") <= F.lit(span["hi"])))
+        scope = time_scope(clicks)
+        keys = keys.limit(0) if scope is None else keys.filter(scope)
     return keys.dropDuplicates().withColumn("_stored", F.lit(True))
 
 
@@ -175,9 +200,8 @@ def append_encoded_events(candidates: DataFrame, archive: DataFrame) -> DataFram
     """
     fitting, _ = validate_rows(candidates, not_null=[], max_chars={"method": METHOD_MAX_CHARS})
     archived = archive.select(*EVENT_KEY)
-    span = fitting.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if span["lo"] is not None:
-        archived = archived.filter(F.col("ts").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    scope = time_scope(fitting)
+    archived = archived.limit(0) if scope is None else archived.filter(scope)
     order = [F.asc(c) for c in ["dest", "method", "size", "referral", "agent"]] + [
         F.asc_nulls_first("cluster")]
     kept, _ = enforce_keys(fitting.select(*EVENT_COLUMNS), EVENT_KEY, archived, order)
