@@ -94,3 +94,13 @@ def test_refresh_promotes_a_new_version(spark, sf_dir):
     live = model_plans.refresh_model(spark, sf_dir).collect()
     assert live and {r["version"] for r in live} == {7}
     assert sorted(r["id"] for r in live) == list(range(len(live)))
+
+
+def test_replayed_retraining_round_reuses_its_version(spark, sf_dir):
+    from clickpulse.streaming.retrain import _round_version
+
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="run-") + "/models")
+    store.load_versions(tables.read_centre_versions(spark, sf_dir))
+    first = _round_version(spark, store, 0)
+    again = _round_version(spark, store, 0)
+    assert first == again == 7
