@@ -29,9 +29,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import decision
-from clickpulse.operators.constraints import enforce_keys, validate_rows
+from clickpulse.operators.constraints import validate_rows
 from clickpulse.operators.segments import Centre, nearest_label, with_centre_scores
-from clickpulse.schemas import EVENT_COLUMNS, EVENT_KEY, METHOD_MAX_CHARS, RAW_CLICK_COLUMNS
+from clickpulse.schemas import (
+    EVENT_COLUMNS,
+    EVENT_KEY,
+    EVENT_TIEBREAK,
+    METHOD_MAX_CHARS,
+    RAW_CLICK_COLUMNS,
+)
 
 REJECT_REASONS = [
     "null_field", "method_too_long", "unknown_dest", "unknown_referral",
@@ -193,16 +199,20 @@ def append_encoded_events(candidates: DataFrame, archive: DataFrame) -> DataFram
     """Already-encoded rows to append, enforcing the stored key only.
 
     ``candidates`` are parsed export rows. Rows whose method breaks the
-    column limit are dropped, rows whose key is already archived lose to the
-    stored row, and among the rest one row per key is kept: the smallest by
-    (dest, method, size, referral, agent, cluster), null cluster first, so
-    exact repeats collapse to one. Labels are kept as given.
+    column limit are dropped; of the rest one row per key is kept, the
+    smallest by (dest, method, size, referral, agent, cluster) with null
+    cluster first, so exact repeats collapse to one; keys already archived
+    then lose to the stored row. Labels are kept as given.
+
+    The per-key minimum is an aggregation, reduced inside every task before
+    the shuffle, so a key repeated a great many times never lands whole in
+    one task; the stored-key test then sees one row per key.
     """
     fitting, _ = validate_rows(candidates, not_null=[], max_chars={"method": METHOD_MAX_CHARS})
+    best = F.min(F.struct(*EVENT_TIEBREAK)).alias("_best")
+    per_key = fitting.groupBy(*EVENT_KEY).agg(best).select(
+        *[(F.col(c) if c in EVENT_KEY else F.col(f"_best.{c}")).alias(c) for c in EVENT_COLUMNS])
     archived = archive.select(*EVENT_KEY)
     scope = time_scope(fitting)
     archived = archived.limit(0) if scope is None else archived.filter(scope)
-    order = [F.asc(c) for c in ["dest", "method", "size", "referral", "agent"]] + [
-        F.asc_nulls_first("cluster")]
-    kept, _ = enforce_keys(fitting.select(*EVENT_COLUMNS), EVENT_KEY, archived, order)
-    return kept
+    return per_key.join(archived.dropDuplicates(), EVENT_KEY, "left_anti").select(*EVENT_COLUMNS)
