@@ -25,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import decision
@@ -128,26 +128,34 @@ def classify_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
 
     Columns: the eight raw columns, the three ids, ``reason`` (NULL for a
     kept click) and ``cluster`` (set for kept clicks only). ``stored`` is the
-    output of :func:`stored_keys`. The key join and the one-per-key rank
-    both cluster on (ts, key, src), so the clicks shuffle once for the two.
+    output of :func:`stored_keys`.
+
+    The one click kept per key is found without gathering a key's clicks in
+    one place: every click gets a row id as it is read, the winner of each
+    key is a minimum over (dest id, method, size, referral id, agent id, row
+    id) taken as an aggregation (reduced inside every task before the
+    shuffle), and the winners' row ids are joined back to the clicks by row
+    id. A click re-sent a great many times therefore never lands whole in one
+    task. Row ids follow the read order, so a recomputed partition gets the
+    same ids.
     """
-    encoded = encode_clicks(raw.select(*RAW_CLICK_COLUMNS), dests, agents)
+    numbered = raw.select(*RAW_CLICK_COLUMNS).withColumn("_row_id", F.monotonically_increasing_id())
+    encoded = encode_clicks(numbered, dests, agents)
     checked = (encoded.withColumn("_field_reason", _field_reason())
                .join(stored, EVENT_KEY, "left"))
-    reason = F.coalesce(
+    pre_reason = F.coalesce(
         F.col("_field_reason"),
         F.when(F.col("_stored"), F.lit("stored_key")),
     )
-    candidates = checked.withColumn("_pre_reason", reason)
-    rank = F.row_number().over(
-        Window.partitionBy(*EVENT_KEY, "_pre_reason").orderBy(
-            "dest_id", "method", "size", "referral_id", "agent_id"))
-    ranked = candidates.withColumn("_rank", rank)
-    final_reason = F.coalesce(
-        F.col("_pre_reason"),
-        F.when(F.col("_rank") > 1, F.lit("duplicate_key")),
-    )
-    result = ranked.withColumn("reason", final_reason)
+    candidates = checked.withColumn("_pre_reason", pre_reason)
+    best = F.min(F.struct("dest_id", "method", "size", "referral_id", "agent_id", "_row_id"))
+    winners = (candidates.filter(F.col("_pre_reason").isNull())
+               .groupBy(*EVENT_KEY).agg(best.alias("_best"))
+               .select(F.col("_best._row_id").alias("_row_id"), F.lit(True).alias("_win")))
+    joined = candidates.join(winners, "_row_id", "left")
+    reason = F.coalesce(F.col("_pre_reason"),
+                        F.when(F.col("_win").isNull(), F.lit("duplicate_key")))
+    result = joined.withColumn("reason", reason)
     scored, scores = with_centre_scores(result, centres,
                                         ["src", "dest_id", "referral_id", "agent_id"])
     label = F.when(F.col("reason").isNull(), nearest_label(centres, scores))
