@@ -113,7 +113,8 @@ def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     require_utc(spark)
     root = scratch_dir(spark, "live-dashboard")
     dests = common.dest_dictionary(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    board = Dashboard(spark, f"{root}/dashboard", dests, lambda: common.SNAPSHOT_END, 60, 10)
+    board = Dashboard(spark, f"{root}/dashboard", dests, lambda: common.SNAPSHOT_END, 60, 10,
+                      ingest_output=f"{root}/out")
     board.start(common.events(spark, data_dir))
     cfg = _ingest_config(spark, data_dir, root, on_batch=[board.on_batch])
     try:

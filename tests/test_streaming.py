@@ -136,3 +136,30 @@ def test_replayed_rollup_batch_changes_nothing(spark, sf_dir, scratch):
     process(second.unionByName(redelivered), 1)
     assert _sorted_rows(rollups_stream.read_rollups(spark, f"{scratch}/out")) == once
     assert once == _sorted_rows(rollups_stream.rollup_rows(events))
+
+
+def test_dashboard_over_batches_counts_each_kept_click_once(spark, sf_dir, scratch):
+    from clickpulse.operators import reports
+    from clickpulse.streaming.hot_table import Dashboard
+
+    staged, source = f"{scratch}/staged", f"{scratch}/source"
+    names = _split(tables.read_click_log(spark, sf_dir), staged, 3)
+    _move(staged, source, names)
+    dests = common.dest_dictionary(spark, sf_dir)
+    now = "2026-03-02 11:00:00"
+    board = Dashboard(spark, f"{scratch}/board", dests, lambda: now, 60, 10,
+                      ingest_output=f"{scratch}/out")
+    stored = common.events(spark, sf_dir)
+    board.start(stored)
+    cfg = ingest_stream.IngestStreamConfig(
+        output=f"{scratch}/out", dests=dests, agents=common.agent_dictionary(spark, sf_dir),
+        archive=tables.read_event_archive(spark, sf_dir),
+        centre_versions=lambda: tables.read_centre_versions(spark, sf_dir),
+        on_batch=[board.on_batch])
+    stream = read_stream(spark, source, RAW_CLICK_SCHEMA, max_files_per_trigger=1)
+    ingest_stream.run_ingest_stream(stream, cfg, f"{scratch}/checkpoint")
+    everything = stored.unionByName(ingest_plans.ingest_clicks(spark, sf_dir))
+    want = reports.panels(rollups.events_by_second(everything), rollups.dests_by_second(everything),
+                          rollups.events_by_cluster(everything), dests, now, 60, 10)
+    assert _sorted_rows(board.panels()) == _sorted_rows(want)
+    assert _sorted_rows(board.by_source.read()) == _sorted_rows(rollups.events_by_second(everything))
