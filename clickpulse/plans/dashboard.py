@@ -40,12 +40,14 @@ def moving_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moving_top_dests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of the top-destinations panel, one ranking per second."""
     return reports.moving_top_dests(common.events(spark, data_dir),
                                     common.dest_dictionary(spark, data_dir),
                                     common.REPLAY_START, common.REPLAY_END, 60, 10)
 
 
 def moving_cluster_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of the segment panel, one count set per second."""
     return reports.moving_cluster_distribution(common.events(spark, data_dir),
                                                common.REPLAY_START, common.REPLAY_END, 60)
 

@@ -15,14 +15,17 @@ from clickpulse.sources.rollup_store import RollupStore
 
 
 def build_dest_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination URL dictionary with its no-referral entry."""
     return dictionaries.build_dest_dictionary(tables.read_dest_lines(spark, data_dir))
 
 
 def build_agent_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user-agent dictionary."""
     return dictionaries.build_agent_dictionary(tables.read_agent_lines(spark, data_dir))
 
 
 def dictionary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the URL and agent files that give no dictionary entry."""
     return dictionaries.dictionary_rejects(tables.read_dest_lines(spark, data_dir),
                                            tables.read_agent_lines(spark, data_dir))
 
@@ -38,38 +41,46 @@ def run_ingest(spark: SparkSession, data_dir: str) -> ingest.IngestResult:
 
 
 def ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clicks ingested: encoded, checked, deduplicated by key and labelled."""
     return run_ingest(spark, data_dir).accepted
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw clicks that ingest does not store, with the first reason."""
     return run_ingest(spark, data_dir).rejected
 
 
 def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment answer per stored click, -1 without a model."""
     return ingest.ingest_decisions(run_ingest(spark, data_dir).accepted)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw clicks per reason and their share of all clicks."""
     raw = tables.read_click_log(spark, data_dir)
     return ingest.reject_summary(run_ingest(spark, data_dir).rejected, raw)
 
 
 def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the good export lines."""
     require_utc(spark)
     return csv_lines.parse_event_lines(tables.read_click_lines(spark, data_dir))
 
 
 def render_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events rendered as export lines."""
     return csv_lines.render_event_lines(common.events(spark, data_dir))
 
 
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export-line times as timestamps, epoch microseconds and UTC days."""
     parsed = parse_event_lines(spark, data_dir)
     return parsed.select("key", "src", "ts", epoch_micros("ts").alias("ts_micros"),
                          utc_day("ts").alias("day"))
 
 
 def append_encoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed export rows to append, one per key not yet stored."""
     return ingest.append_encoded_events(parse_event_lines(spark, data_dir),
                                         tables.read_event_archive(spark, data_dir))
 

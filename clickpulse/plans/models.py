@@ -14,14 +14,17 @@ from clickpulse.sources.model_store import ModelStore
 
 
 def current_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centres of the newest promoted model version."""
     return common.live_model(spark, data_dir)
 
 
 def assign_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored event labelled with the live model."""
     return segments.assign_cluster(common.events(spark, data_dir), common.live_model(spark, data_dir))
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events per live centre, 0 for empty centres."""
     return segments.segment_sizes(common.events(spark, data_dir), common.live_model(spark, data_dir))
 
 
@@ -40,6 +43,7 @@ def publish_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vectors of the harvested archive rows."""
     rows = archive_io.harvest_features(common.archive(spark, data_dir))
     return training.assemble_features(rows)
 

@@ -18,78 +18,97 @@ def _committed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click count and latest click time per (source, destination) pair."""
     return rollups.events_sessions(common.events(spark, data_dir))
 
 
 def events_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per second per source over the stored events."""
     return rollups.events_by_second(common.events(spark, data_dir))
 
 
 def dests_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per second per destination over the stored events."""
     return rollups.dests_by_second(common.events(spark, data_dir))
 
 
 def events_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per second per segment, unlabelled events left out."""
     return rollups.events_by_cluster(common.events(spark, data_dir))
 
 
 def filter_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events that carry a segment label."""
     return rollups.filter_clustered(common.events(spark, data_dir))
 
 
 def filter_key_above(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events whose sequence number is above 7."""
     return explore.filter_key_above(common.events(spark, data_dir), 7)
 
 
 def filter_key_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events whose sequence number is 7, looked up through SQL."""
     return explore.filter_key_equals(spark, common.events(spark, data_dir), 7)
 
 
 def register_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the stored events as the cached SQL view events; list its columns."""
     return explore.register_events(spark, common.events(spark, data_dir), "events")
 
 
 def sorted_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events with sequence number above 98, numbered in key order."""
     return explore.sorted_key_range(common.events(spark, data_dir), 98)
 
 
 def top_rows_by_src(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 stored events with the largest source address."""
     return explore.top_rows_by_src(common.events(spark, data_dir), 15)
 
 
 def page_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of 100 stored events in stored-key order."""
     return explore.page_events(common.events(spark, data_dir), limit=100, offset=0)
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of stored events."""
     return explore.count_events(common.events(spark, data_dir))
 
 
 def count_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct sources among the stored events."""
     return explore.count_distinct_sources(_committed_rows(spark, data_dir))
 
 
 def approx_distinct_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct sources (HyperLogLog++)."""
     return explore.approx_distinct_sources(_committed_rows(spark, data_dir))
 
 
 def source_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest packed source among the stored events."""
     return explore.source_range(_committed_rows(spark, data_dir))
 
 
 def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events per storage bucket (source mod 8)."""
     return explore.bucket_counts(common.events(spark, data_dir), 8)
 
 
 def retain_newest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10,000 newest stored events: the capped hot table."""
     return retention.retain_newest(common.events(spark, data_dir), cap=10_000, buckets=1)
 
 
 def expire_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events of the last 180 seconds before the snapshot instant."""
     return retention.expire_events(common.events(spark, data_dir), common.SNAPSHOT_NOW, 180)
 
 
 def capped_events_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-second source counts over the capped hot table."""
     capped = retention.retain_newest(common.events(spark, data_dir), cap=10_000, buckets=1)
     return rollups.events_by_second(capped)
 
