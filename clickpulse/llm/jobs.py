@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import fingerprints, packing, tokens
+from clickpulse.llm import fingerprints, lines, packing, secrets, tokens
 from clickpulse.llm.common import read_table
 
 
@@ -28,3 +28,13 @@ def token_files(spark: SparkSession, data_dir: str, vocabulary: str | None = Non
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Each piece of a document with its place in a training sequence of 4096 ids."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary or default_vocabulary())
+
+
+def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when lines found in five or more documents stay only in the last of them."""
+    return lines.line_report(read_table(spark, data_dir, "documents"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, tokens, access keys and long hexadecimal strings in each document."""
+    return secrets.secret_report(read_table(spark, data_dir, "documents"))
