@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import fingerprints, lines, packing, secrets, tokens
+from clickpulse.llm import fingerprints, lines, packing, passages, secrets, tokens
 from clickpulse.llm.common import read_table
 
 
@@ -38,3 +38,8 @@ def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, tokens, access keys and long hexadecimal strings in each document."""
     return secrets.secret_report(read_table(spark, data_dir, "documents"))
+
+
+def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when passages of 20 words stay only where they stand first."""
+    return passages.passage_report(read_table(spark, data_dir, "documents"))
