@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import fingerprints, lines, packing, passages, secrets, tokens
+from clickpulse.llm import fingerprints, lines, packing, passages, secrets, suffixes, tokens
 from clickpulse.llm.common import read_table
 
 
@@ -43,3 +43,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 20 words stay only where they stand first."""
     return passages.passage_report(read_table(spark, data_dir, "documents"))
+
+
+def string_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when 50-byte strings of earlier documents are removed."""
+    return suffixes.string_report(read_table(spark, data_dir, "documents"))

@@ -46,8 +46,11 @@ _POWERS: list[np.ndarray] = []
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``ODD`` and of its inverse, modulo 2^64."""
     if not _POWERS or len(_POWERS[0]) < n:
-        back = pow(ODD, -1, 1 << 64)
-        _POWERS[:] = [np.cumprod(np.concatenate([[1], np.full(n - 1, base, np.uint64)]).astype(np.uint64)) for base in (ODD, back)]
+        _POWERS.clear()
+        for base in (ODD, pow(ODD, -1, 1 << 64)):
+            factors = np.full(n, base, np.uint64)
+            factors[0] = 1
+            _POWERS.append(np.cumprod(factors))
     return _POWERS[0], _POWERS[1]
 
 
