@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import fingerprints, lines, packing, passages, secrets, suffixes, tokens
+from clickpulse.llm import contamination, fingerprints, lines, packing, passages, secrets, suffixes, tokens, vectors
 from clickpulse.llm.common import read_table
 
 
@@ -48,3 +48,13 @@ def passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def string_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when 50-byte strings of earlier documents are removed."""
     return suffixes.string_report(read_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of a label with a cosine of 0.98 or more: links, and the least vec_id of each group."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test items that stand in training documents."""
+    return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
