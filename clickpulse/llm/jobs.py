@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import contamination, fingerprints, lines, packing, passages, secrets, suffixes, tokens, vectors
+from clickpulse.llm import contamination, fingerprints, language_model, lines, packing, passages, secrets, suffixes, tokens, vectors
 from clickpulse.llm.common import read_table
 
 
@@ -58,3 +58,8 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test items that stand in training documents."""
     return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document is predicted from trusted text, and whether it is kept."""
+    return language_model.quality_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
