@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import repeats
 from clickpulse.llm.common import given_id, partitions, per_batch
-from clickpulse.llm.repeats import CHUNK, by_bucket, by_row, covered, joined, keyed, numbers, slice_hashes, to_buckets
+from clickpulse.llm.repeats import CHUNK, by_bucket, covered, joined, keyed, numbers, slice_hashes, to_buckets
 
 #: Period: positions whose pairwise distances give every number below the period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
@@ -136,11 +136,12 @@ def repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         todo, rest = table.filter(repeats.pc.invert(settled)), table.filter(settled)
         rows, starts = joined(todo, "rows", "<i8"), joined(todo, "starts", "<i4")
         later = _not_first(joined(todo, "hashes", "<u8").reshape(-1, 2), joined(todo, "ids", "<i8"), rows, starts)
-        yield from by_row(np.concatenate([rows[later], joined(rest, "rows", "<i8")]),
-                          np.concatenate([starts[later], joined(rest, "starts", "<i4")]))
+        yield from repeats.home(np.concatenate([rows[later], joined(rest, "rows", "<i8")]),
+                                np.concatenate([starts[later], joined(rest, "starts", "<i4")]), buckets)
 
+    buckets = partitions(docs.sparkSession)
     places = to_buckets(_passage_places(docs.join(anchors, "row"), length))
-    return repeats.gathered(places.mapInArrow(compare, "row long, starts binary"))
+    return repeats.gathered(places.mapInArrow(compare, repeats.HOME))
 
 
 def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:

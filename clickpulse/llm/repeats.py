@@ -134,28 +134,42 @@ def repeated_places(places: DataFrame, across_rows: bool) -> DataFrame:
         rows, starts = joined(todo, "rows", "<i8"), joined(todo, "starts", "<i4")
         order, again, _ = twins(joined(todo, "hashes", "<u4"), rows, across_rows)
         found = order[again]
-        yield from by_row(np.concatenate([rows[found], joined(rest, "rows", "<i8")]),
-                          np.concatenate([starts[found], joined(rest, "starts", "<i4")]))
+        yield from home(np.concatenate([rows[found], joined(rest, "rows", "<i8")]),
+                        np.concatenate([starts[found], joined(rest, "starts", "<i4")]), buckets)
 
-    return gathered(to_buckets(places).mapInArrow(compare, "row long, starts binary"))
+    buckets = partitions(places.sparkSession)
+    return gathered(to_buckets(places).mapInArrow(compare, HOME))
 
 
-def by_row(rows: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One record for each row, with its starts as bytes."""
-    order = np.argsort(rows, kind="stable")
-    rows, starts = rows[order], starts[order]
-    cuts = np.append(_runs(rows)[0], len(rows))
-    for i in range(0, len(cuts) - 1, 10_000):
-        some = cuts[i : i + 10_001]
-        yield pa.RecordBatch.from_pydict({
-            "row": rows[some[:-1]],
-            "starts": pa.array([starts[a:b].tobytes() for a, b in zip(some, some[1:], strict=False)], pa.binary()),
-        })
+HOME = "bucket int, rows binary, starts binary"
+
+
+def home(rows: np.ndarray, starts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """What was found, on its way to the task that gathers it for each text."""
+    to = (mixed(rows.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    for bucket, part in by_bucket(to, rows=rows, starts=starts):
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "rows": [part["rows"]], "starts": [part["starts"]]})
 
 
 def gathered(places: DataFrame) -> DataFrame:
-    """One row per text, with all that was found in it."""
-    return places.groupBy("row").agg(F.collect_list("starts").alias("starts"))
+    """``row`` and ``starts``: one row per text, with all that was found in it."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        rows, starts = joined(table, "rows", "<i8"), joined(table, "starts", "<i4")
+        order = np.argsort(rows, kind="stable")
+        rows, starts = rows[order], starts.reshape(len(rows), -1)[order]
+        cuts = np.append(_runs(rows)[0], len(rows))
+        for i in range(0, len(cuts) - 1, 10_000):
+            some = cuts[i : i + 10_001]
+            yield pa.RecordBatch.from_pydict({
+                "row": rows[some[:-1]],
+                "starts": pa.array([starts[a:b].tobytes() for a, b in zip(some, some[1:], strict=False)], pa.binary()),
+            })
+
+    return to_buckets(places).mapInArrow(gather, "row long, starts binary")
 
 
 def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
@@ -166,5 +180,5 @@ def covered(n: int, starts: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def numbers(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), "<i4").astype(np.int64)
+def numbers(found: bytes | None) -> np.ndarray:
+    return np.frombuffer(found or b"", "<i4").astype(np.int64)

@@ -92,10 +92,14 @@ def _key_places(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("row", "text").mapInArrow(per_batch(places, repeats.SENT), repeats.PLACES)
 
 
-RUNS = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("sizes", pa.binary()), ("ids", pa.binary()), ("rows", pa.binary()),
+RUNS = pa.schema([("bucket", pa.int32()), ("texts", pa.binary()), ("size", pa.int64()), ("sizes", pa.binary()), ("ids", pa.binary()), ("rows", pa.binary()),
                   ("starts", pa.binary()), ("lengths", pa.binary())])
 
 
+def _unpacked(text: bytes, size: int) -> bytes:
+    return pa.decompress(text, size, "zstd", asbytes=True)
+
+
 def _first_of_equal(texts: list[bytes], ids: list[int]) -> np.ndarray:
     """False for a text that also comes with a smaller id: all strings in it are repeats."""
     least: dict[bytes, int] = {}
@@ -123,14 +127,14 @@ def _suffix_places(docs: DataFrame, length: int) -> DataFrame:
             for bucket, part in by_bucket((keys[open_] % np.uint64(buckets)).astype(np.int64), which=np.flatnonzero(open_)):
                 at = np.frombuffer(part["which"], np.int64)
                 taken = [pieces[i] for i in at.tolist()]
-                yield {"bucket": [bucket], "texts": [b"".join(taken)], "sizes": [np.array([len(x) for x in taken], np.int32).tobytes()],
+                yield {"bucket": [bucket], "texts": [pa.compress(b"".join(taken), "zstd", asbytes=True)], "size": [sum(map(len, taken))], "sizes": [np.array([len(x) for x in taken], np.int32).tobytes()],
                        "lengths": [None]} | {name: [values[at].tobytes()] for name, values in columns.items()}
             spread = (mixed(rows[which[~open_]].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
             lengths = (last - first + length).astype(np.int32)[~open_]
             for bucket, part in by_bucket(spread, rows=columns["rows"][~open_], starts=columns["starts"][~open_], lengths=lengths):
-                yield {"bucket": [bucket], "texts": [None], "sizes": [None], "ids": [None]} | {k: [v] for k, v in part.items()}
+                yield {"bucket": [bucket], "texts": [None], "size": [None], "sizes": [None], "ids": [None]} | {k: [v] for k, v in part.items()}
 
-    return docs.mapInArrow(per_batch(places, RUNS), "bucket int, texts binary, sizes binary, ids binary, rows binary, starts binary, lengths binary")
+    return docs.mapInArrow(per_batch(places, RUNS), "bucket int, texts binary, size long, sizes binary, ids binary, rows binary, starts binary, lengths binary")
 
 
 def repeated_strings(data: np.ndarray, sizes: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
@@ -173,7 +177,7 @@ def earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         if len(todo):
             ids, own, begins, sizes = (joined(todo, name, kind) for name, kind in
                                        (("ids", "<i8"), ("rows", "<i8"), ("starts", "<i4"), ("sizes", "<i4")))
-            text, sizes = b"".join(todo["texts"].to_pylist()), sizes.astype(np.int64)
+            text, sizes = b"".join(map(_unpacked, todo["texts"].to_pylist(), todo["size"].to_pylist())), sizes.astype(np.int64)
             offsets = np.cumsum(sizes) - sizes
             pieces = [text[a : a + n] for a, n in zip(offsets.tolist(), sizes.tolist(), strict=True)]
             open_ = _first_of_equal(pieces, ids.tolist())
@@ -191,10 +195,11 @@ def earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
                 rows.append(own[piece]), starts.append((begins[piece] + found[first] - offsets[piece]).astype(np.int32))
                 lengths.append((size + length - 1).astype(np.int32))
         spans = np.stack([np.concatenate(starts), np.concatenate(lengths)], axis=1)
-        yield from repeats.by_row(np.concatenate(rows), spans)
+        yield from repeats.home(np.concatenate(rows), spans, buckets)
 
+    buckets = partitions(docs.sparkSession)
     places = to_buckets(_suffix_places(docs.join(keys, "row"), length))
-    return repeats.gathered(places.mapInArrow(compare, "row long, starts binary")).withColumnRenamed("starts", "spans")
+    return repeats.gathered(places.mapInArrow(compare, repeats.HOME)).withColumnRenamed("starts", "spans")
 
 
 def without_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
