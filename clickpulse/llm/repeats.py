@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import id_or_least, partitions
 
 #: Bytes of text that are turned into arrays at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 19
 ODD = 0x9E3779B97F4A7C15
 PLACES = "bucket int, hashes binary, rows binary, starts binary"
 
@@ -107,12 +107,23 @@ def sent(hashes: np.ndarray, rows: np.ndarray, starts: np.ndarray, buckets: int,
     for some, open_ in ((~settled, True), (settled, False)):
         to = (hashes[some] if open_ else mixed(rows[some].view(np.uint64))) % np.uint64(buckets)
         for bucket, part in by_bucket(to.astype(np.int64), hashes=short[some], rows=rows[some], starts=starts[some].astype(np.int32)):
-            yield {"bucket": [bucket], "hashes": [part["hashes"] if open_ else None], "rows": [part["rows"]], "starts": [part["starts"]]}
+            yield {"bucket": [bucket], "hashes": [part["hashes"] if open_ else None], "rows": [part["rows"]], "starts": [by_place(part["starts"])]}
 
 
 SENT = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("rows", pa.binary()), ("starts", pa.binary())])
 
 
+def by_place(numbers: bytes) -> bytes:
+    """The first bytes of all 32-bit numbers, then the second ones and so on: neighbours are alike and compress well."""
+    return np.frombuffer(numbers, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def joined_places(table: pa.Table, column: str) -> np.ndarray:
+    """The numbers that went through ``by_place``."""
+    parts = [np.frombuffer(x, np.uint8).reshape(4, -1) for x in table[column].to_pylist()]
+    return np.ascontiguousarray(np.concatenate([np.zeros((4, 0), np.uint8), *parts], axis=1).T).view("<i4").ravel()
+
+
 def joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].drop_null().to_pylist()), kind)
 
@@ -131,11 +142,11 @@ def repeated_places(places: DataFrame, across_rows: bool) -> DataFrame:
         table = pa.Table.from_batches(batches, schema=SENT)
         settled = pc.is_null(table["hashes"])
         todo, rest = table.filter(pc.invert(settled)), table.filter(settled)
-        rows, starts = joined(todo, "rows", "<i8"), joined(todo, "starts", "<i4")
+        rows, starts = joined(todo, "rows", "<i8"), joined_places(todo, "starts")
         order, again, _ = twins(joined(todo, "hashes", "<u4"), rows, across_rows)
         found = order[again]
         yield from home(np.concatenate([rows[found], joined(rest, "rows", "<i8")]),
-                        np.concatenate([starts[found], joined(rest, "starts", "<i4")]), buckets)
+                        np.concatenate([starts[found], joined_places(rest, "starts")]), buckets)
 
     buckets = partitions(places.sparkSession)
     return gathered(to_buckets(places).mapInArrow(compare, HOME))
