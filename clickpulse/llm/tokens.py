@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpulse.llm.common import given_id, id_or_least, partitions, per_batch, texts
+from clickpulse.llm.common import given_id, id_or_least, partitions, per_batch, saved, texts
 from clickpulse.session import scratch_dir
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 #: For each control byte, which of the four bytes of each of its four numbers are written.
 WRITTEN = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]
@@ -41,12 +41,23 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        upper, lower = self.tokenizer.encode_batch(["ABCDEFG HIJKLMN OPQRST UVWXYZ", "abcdefg hijklmn opqrst uvwxyz"], add_special_tokens=False)
+        self.folds = upper.ids == lower.ids
+
+    def _words(self, text: bytes) -> list[bytes]:
+        """The words, in lower case if that gives the same ids, so that fewer have to be remembered."""
+        if self.folds:
+            lower = text.lower()
+            if not any(mark in lower for mark in self.marks):
+                return lower.split()
+        return text.split()
 
     def encode(self, many: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         out, known = [], self.known
         for i in range(0, len(many), 256):
-            words = [text.split() for text in many[i : i + 256]]
+            words = [self._words(text) for text in many[i : i + 256]]
             if new := list({w for text in words for w in text if w not in known}):
                 if len(known) > REMEMBERED:
                     known.clear()
@@ -86,23 +97,43 @@ def unpack_numbers(count: int, control: bytes, data: bytes) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
-def rank_ids(docs: DataFrame, vocabulary_path: str, end_id: int) -> np.ndarray:
-    """All ids of the vocabulary, the most frequent in ``docs`` first, ties by id."""
+PACKED = "id long, tie long, n_tokens long, control binary, data binary"
+
+
+def _encoded(docs: DataFrame, vocabulary_path: str, end_id: int) -> DataFrame:
+    """The ids of all documents, packed as they are. Encoding is the costly step, so it is done once."""
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
-    size = max(Tokenizer.from_str(spec.value).get_vocab_size(with_added_tokens=True), end_id + 1)
+    schema = pa.schema([("id", pa.int64()), ("tie", pa.int64()), ("n_tokens", pa.int64()), ("control", pa.binary()), ("data", pa.binary())])
+
+    def encode(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
+        end = np.array([end_id], "<u4").tobytes()
+        packed = [(len(ids) // 4 + 1, *pack_numbers(np.frombuffer(ids + end, "<u4"))) for ids in encoder(spec.value).encode(texts(batch))]
+        if packed:
+            columns = (batch.column("id").to_pylist(), batch.column("tie").to_pylist(), *map(list, zip(*packed, strict=True)))
+            yield dict(zip(schema.names, columns, strict=True))
+
+    rows = docs.select(id_or_least().alias("id"), F.xxhash64("text").alias("tie"), F.col("text").cast("binary").alias("text"))
+    return saved(rows.mapInArrow(per_batch(encode, schema), PACKED), "token-ids", compression="zstd")
+
+
+def rank_ids(encoded: DataFrame) -> np.ndarray:
+    """All ids up to the largest in use, the most frequent first, ties by id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
+        counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in encoder(spec.value).encode(texts(batch)):
-                counts += np.bincount(np.frombuffer(ids, "<u4"), minlength=size)
-            counts[end_id] += batch.num_rows
+            columns = (batch.column(c).to_pylist() for c in ("n_tokens", "control", "data"))
+            for row in zip(*columns, strict=True):
+                more = np.bincount(unpack_numbers(*row), minlength=len(counts))
+                more[: len(counts)] += counts
+                counts = more
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"id": seen, "n": counts[seen]})
 
-    rows = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(size, np.int64)
-    for row in rows:  # at most one for each id of the vocabulary
+    rows = encoded.select("n_tokens", "control", "data").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    found = rows.collect()  # at most one row for each id of the vocabulary
+    total = np.zeros(max((row["id"] for row in found), default=-1) + 1, np.int64)
+    for row in found:
         total[row["id"]] = row["n"]
     return np.argsort(-total, kind="stable").astype("<u4")
 
@@ -117,36 +148,38 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
     doc_id are ordered by a hash of their text.
     """
     spark = docs.sparkSession
-    ids_by_rank = rank_ids(docs, vocabulary_path, end_id)
-    spark.createDataFrame(pa.table({"rank": np.arange(len(ids_by_rank)), "id": ids_by_rank.astype(np.int64)})).coalesce(
-        1
-    ).write.parquet(f"{path}/ranks")
+    encoded = _encoded(docs, vocabulary_path, end_id)
+    ids_by_rank = rank_ids(encoded)
+    spark.createDataFrame([(i, int(x)) for i, x in enumerate(ids_by_rank)], "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     ranks = np.empty_like(ids_by_rank)
     ranks[ids_by_rank] = np.arange(len(ids_by_rank), dtype=np.uint32)
-    shared = spark.sparkContext.broadcast((read_vocabulary(vocabulary_path), ranks))
-    schema = pa.schema([("part", pa.int32()), ("id", pa.int64()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()),
-                        ("control", pa.binary()), ("data", pa.binary())])
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("struct<control:binary,data:binary>")
+    def ranked(counts: pa.Array, controls: pa.Array, data: pa.Array) -> pa.Array:
+        rows = zip(counts.to_pylist(), controls.to_pylist(), data.to_pylist(), strict=True)
+        packed = [pack_numbers(shared.value[unpack_numbers(*row)]) for row in rows]
+        return pa.array([{"control": c, "data": d} for c, d in packed], pa.struct([("control", pa.binary()), ("data", pa.binary())]))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, rank_of = shared.value
-        part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            out: dict[str, list] = {name: [] for name in schema.names}
-            for doc_id, ids in zip(batch.column("id").to_pylist(), encoder(vocabulary).encode(texts(batch)), strict=True):
-                numbers = rank_of[np.frombuffer(ids + end, "<u4")]
-                for name, value in zip(schema.names, (part, doc_id, start, len(numbers), *pack_numbers(numbers)), strict=True):
-                    out[name].append(value)
-                start += len(numbers)
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            counts = batch.column("n_tokens").to_numpy()
+            ends = start + np.cumsum(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(counts), part, np.int32)), pa.array(ends - counts), *batch.columns], ["part", "start_in_part", *batch.schema.names]
+            )
+            start = int(ends[-1]) if len(ends) else start
 
     ordered = (
-        docs.select(id_or_least().alias("id"), F.xxhash64("text").alias("tie"), F.col("text").cast("binary").alias("text"))
+        encoded.withColumn("new", ranked("n_tokens", "control", "data"))
+        .select("id", "tie", "n_tokens", "new.control", "new.data")
         .repartitionByRange(partitions(spark), "id", "tie")
         .sortWithinPartitions("id", "tie")
+        .drop("tie")
     )
-    ordered.mapInArrow(encode, "part int, id long, start_in_part long, n_tokens long, control binary, data binary").write.parquet(
-        f"{path}/documents"
-    )
+    names = "part int, start_in_part long, id long, n_tokens long, control binary, data binary"
+    ordered.mapInArrow(placed, names).write.option("compression", "zstd").parquet(f"{path}/documents")
 
 
 def read_token_files(spark, path: str) -> DataFrame:
