@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.schemas import FEATURE_COLUMNS
@@ -95,53 +97,54 @@ def decode_ipv4(packed: str | Column) -> Column:
     return F.when(c.isNotNull(), F.concat_ws(".", *parts))
 
 
-def non_negative_mod(c: str | Column, buckets: int) -> Column:
-    """``c mod buckets`` taken non-negative, the storage bucket of a source."""
-    return F.pmod(col_of(c), F.lit(buckets)).cast("int")
+def time_span(rows: DataFrame, ts: str = "ts") -> tuple[int, int] | None:
+    """First and last time in epoch microseconds, None without any.
 
+    Whole numbers name one instant each. Timestamps taken through Python do
+    not: its local time repeats an hour when clocks go back.
+    """
+    low, high = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    return None if low is None else (low, high)
 
-# --- segments ---------------------------------------------------------------
 
-def centre_score(centre: Sequence[int], features: Sequence[str] = FEATURE_COLUMNS) -> Column:
-    """Squared distance of a click to one centre.
+def in_span(span: tuple[int, int], ts: str = "ts") -> Column:
+    """Whether a time lies in a span, both ends included; a filter that reaches the scan."""
+    low, high = (F.timestamp_micros(F.lit(x)) for x in span)
+    return F.col(ts).between(low, high)
 
-    Differences are exact: both ids are 32-bit integers, so each is exact as
-    a double and so is their difference (below 2^33), which is the 64-bit
-    integer difference. Squares and their sum are taken in double precision,
-    in feature order. ``features`` may name the ids or their double copies.
-    """
-    score = None
-    for name, coord in zip(features, centre):
-        diff = F.col(name).cast("double") - F.lit(float(int(coord)))
-        term = diff * diff
-        score = term if score is None else score + term
-    return score
 
+def non_negative_mod(c: str | Column, buckets: int) -> Column:
+    """``c mod buckets`` taken non-negative, the storage bucket of a source."""
+    return F.pmod(col_of(c), F.lit(buckets)).cast("int")
 
-def least_score(scores: Sequence[str | Column]) -> Column:
-    cols = [col_of(s) for s in scores]
-    return cols[0] if len(cols) == 1 else F.least(*cols)
 
+# --- segments ---------------------------------------------------------------
+
+def nearest_centre(centres: Sequence[Sequence[int]], features: Sequence[str] = FEATURE_COLUMNS,
+                   first: Column | None = None, last: Column | None = None) -> Column:
+    """Id of the centre at the least squared distance; a tie goes to the lowest id.
 
-def nearest_of_scores(centres: Sequence[Sequence[int]], scores: Sequence[str | Column],
-                      best: str | Column | None = None) -> Column:
-    """Id of the centre with the least score, given one score column per centre.
+    ``centres`` are ``(id, coordinates...)``. They enter the plan as arrays, so
+    the expression is as small for thousands of centres as for one. ``first``
+    and ``last`` limit the search to those places in ``centres``, per row.
 
-    ``best`` is the least score; pass it as a column computed beforehand so
-    it is evaluated once per row rather than in every branch. The ``CASE``
-    walks the centres in id order, so a tie goes to the lowest id.
+    Differences are exact: both ids are 32-bit integers, so each is exact as
+    a double and so is their difference (below 2^33). Squares and their sum
+    are taken in double precision, in feature order.
     """
     if not centres:
         return F.lit(None).cast("int")
-    cols = [col_of(s) for s in scores]
-    best_col = least_score(cols) if best is None else col_of(best)
-    order = sorted(range(len(centres)), key=lambda i: int(centres[i][0]))
-    pick = None
-    for i in order:
-        hit = cols[i] == best_col
-        pick = F.when(hit, F.lit(int(centres[i][0]))) if pick is None else pick.when(
-            hit, F.lit(int(centres[i][0])))
-    return pick.cast("int")
+    ids, *coords = zip(*centres)
+    id_of = F.lit(np.array(ids, np.int32))
+    places = [F.lit(np.array(c, np.float64)) for c in coords]
+
+    def scored(i: Column) -> Column:
+        gaps = [F.col(f).cast("double") - F.get(c, i) for f, c in zip(features, places)]
+        return F.struct(reduce(lambda a, b: a + b, [g * g for g in gaps]).alias("score"), F.get(id_of, i).alias("id"))
+
+    begin = F.lit(0) if first is None else first
+    end = F.lit(len(centres) - 1) if last is None else last
+    return F.array_min(F.transform(F.sequence(begin, end), scored))["id"]
 
 
 def round_half_up(x: str | Column) -> Column:

@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 def counter_rate(samples: DataFrame, keep_ms: int = 60_000) -> DataFrame:
     """Calls per second at each poll of about the last minute.
 
-    Exact repeated rows are dropped and totals summed per poll time across
-    hosts and procedures, which is one distributed aggregation over all
-    samples. Only the polls of the last ``keep_ms`` and the one poll just
-    before them reach the ordered window, so the lag runs over a few dozen
-    rows rather than the whole history. The first poll of all gets rate 0.
+    The last poll time comes first, from one column of the scan. Only the
+    polls of the ``keep_ms`` before it and the one poll just before them are
+    then read, cleared of repeated rows and summed across hosts and
+    procedures, so history costs no shuffle. The first poll of all gets rate 0.
     """
-    totals = (samples.dropDuplicates()
-              .groupBy("sample_ms").agg(F.sum("total").cast("long").alias("total")))
-    last_ms = totals.select(F.max("sample_ms")).scalar()
-    first_ms = totals.select(F.min("sample_ms")).scalar()
+    last_ms = samples.select(F.max("sample_ms")).scalar()
+    first_ms = samples.select(F.min("sample_ms")).scalar()
     cutoff = last_ms - F.lit(keep_ms)
-    previous = totals.filter(F.col("sample_ms") < cutoff).select(F.max("sample_ms")).scalar()
-    tail = totals.filter(F.col("sample_ms") >= F.coalesce(previous, cutoff))
+    previous = samples.filter(F.col("sample_ms") < cutoff).select(F.max("sample_ms")).scalar()
+    tail = (samples.filter(F.col("sample_ms") >= F.coalesce(previous, cutoff)).dropDuplicates()
+            .groupBy("sample_ms").agg(F.sum("total").cast("long").alias("total")))
     w = Window.orderBy("sample_ms")
     prev_total = F.lag("total").over(w)
     prev_ms = F.lag("sample_ms").over(w)

@@ -28,9 +28,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import decision
+from clickpulse.functions.columns import decision, in_span, nearest_centre, time_span
 from clickpulse.operators.constraints import validate_rows
-from clickpulse.operators.segments import Centre, nearest_label, with_centre_scores
+from clickpulse.operators.segments import Centre
 from clickpulse.schemas import (
     EVENT_COLUMNS,
     EVENT_KEY,
@@ -79,46 +79,23 @@ def _field_reason() -> Column:
             .when(F.col("agent_id").isNull(), F.lit("unknown_agent")))
 
 
-# Distinct hours of a batch turned into time-range filters on the archive;
-# beyond this many the filter falls back to the batch's overall time span.
-MAX_KEY_HOURS = 256
-
-
-def time_scope(clicks: DataFrame, ts_col: str = "ts") -> Column | None:
-    """A filter on ``ts`` covering every hour the clicks fall in, or None if empty.
-
-    Late and future-dated clicks stretch a batch's overall time span far
-    beyond the few hours that hold its rows; a union of hour ranges keeps the
-    archive read to those hours, and Parquet skips the rest by statistics.
-    """
-    hours = (clicks.select(F.date_trunc("hour", ts_col).alias("h")).filter(F.col("h").isNotNull())
-             .distinct().limit(MAX_KEY_HOURS + 1).collect())
-    if not hours:
-        return None
-    ts = F.col(ts_col)
-    if len(hours) > MAX_KEY_HOURS:
-        span = clicks.agg(F.min(ts_col).alias("lo"), F.max(ts_col).alias("hi")).first()
-        return (ts >= F.lit(span["lo"])) & (ts <= F.lit(span["hi"]))
-    starts = sorted(r["h"] for r in hours)
-    scope = None
-    for h in starts:
-        part = (ts >= F.lit(h)) & (ts < F.lit(h) + F.expr("INTERVAL 1 HOUR"))
-        scope = part if scope is None else scope | part
-    return scope
-
-
 def stored_keys(archive: DataFrame, clicks: DataFrame | None = None) -> DataFrame:
     """Distinct ``(ts, key, src)`` of the archive, with a ``_stored`` flag.
 
     Every exported copy counts, committed or still in a temporary directory,
-    so a click is never stored twice. When ``clicks`` is given, only archive
-    rows in the hours the clicks fall in are read: a key cannot match outside
-    them, since the key includes the time.
+    so a click is never stored twice. A key cannot match outside the hours of
+    ``clicks``, since it includes the time. The scan skips what lies beyond
+    their first and last time; late and future-dated clicks stretch that span,
+    so the rows in it are then narrowed down to the hours themselves.
     """
     keys = archive.select(*EVENT_KEY)
     if clicks is not None:
-        scope = time_scope(clicks)
-        keys = keys.limit(0) if scope is None else keys.filter(scope)
+        span = time_span(clicks)
+        if span is None:
+            return keys.limit(0).withColumn("_stored", F.lit(True))
+        hours = clicks.select(F.date_trunc("hour", "ts").alias("_hour")).distinct()
+        keys = (keys.filter(in_span(span)).withColumn("_hour", F.date_trunc("hour", "ts"))
+                .join(hours, "_hour", "left_semi").drop("_hour"))
     return keys.dropDuplicates().withColumn("_stored", F.lit(True))
 
 
@@ -156,10 +133,9 @@ def classify_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
     reason = F.coalesce(F.col("_pre_reason"),
                         F.when(F.col("_win").isNull(), F.lit("duplicate_key")))
     result = joined.withColumn("reason", reason)
-    scored, scores = with_centre_scores(result, centres,
-                                        ["src", "dest_id", "referral_id", "agent_id"])
-    label = F.when(F.col("reason").isNull(), nearest_label(centres, scores))
-    return scored.select(*RAW_CLICK_COLUMNS, "dest_id", "referral_id", "agent_id",
+    label = F.when(F.col("reason").isNull(),
+                   nearest_centre(centres, ["src", "dest_id", "referral_id", "agent_id"]))
+    return result.select(*RAW_CLICK_COLUMNS, "dest_id", "referral_id", "agent_id",
                          "reason", label.alias("cluster"))
 
 
@@ -220,7 +196,4 @@ def append_encoded_events(candidates: DataFrame, archive: DataFrame) -> DataFram
     best = F.min(F.struct(*EVENT_TIEBREAK)).alias("_best")
     per_key = fitting.groupBy(*EVENT_KEY).agg(best).select(
         *[(F.col(c) if c in EVENT_KEY else F.col(f"_best.{c}")).alias(c) for c in EVENT_COLUMNS])
-    archived = archive.select(*EVENT_KEY)
-    scope = time_scope(fitting)
-    archived = archived.limit(0) if scope is None else archived.filter(scope)
-    return per_key.join(archived.dropDuplicates(), EVENT_KEY, "left_anti").select(*EVENT_COLUMNS)
+    return per_key.join(stored_keys(archive, fitting), EVENT_KEY, "left_anti").select(*EVENT_COLUMNS)

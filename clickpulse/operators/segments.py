@@ -1,30 +1,23 @@
 """Segment model: live centres, nearest-centre labels and model publication.
 
 A model is a handful of centres (k = 20 by default). Labelling compares every
-event with every centre in plain column arithmetic, with the centres inlined
-as literals, so it needs no join and no shuffle. The model size is checked
-before it is inlined.
+event with every centre in one expression over the centres as arrays, so it
+needs no join and no shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import (
-    centre_score,
-    least_score,
-    nearest_of_scores,
+    nearest_centre,
     round_half_up,
 )
 from clickpulse.schemas import FEATURE_COLUMNS, MODEL_COLUMNS
 
-# Largest model inlined into a labelling projection.
-MAX_MODEL_CENTRES = 4096
-
 Centre = tuple[int, int, int, int, int]
 
 
@@ -39,60 +32,15 @@ def current_model(centre_versions: DataFrame) -> DataFrame:
     return centre_versions.filter(F.col("version") == live).select(*MODEL_COLUMNS)
 
 
-def model_at(centre_versions: DataFrame, moment: datetime) -> DataFrame:
-    """All centres of the version with the latest promotion at or before ``moment``."""
-    promoted = centre_versions.filter(F.col("promoted_at").isNotNull()
-                                      & (F.col("promoted_at") <= F.lit(moment)))
-    last = promoted.select(F.max_by("version", "promoted_at")).scalar()
-    return centre_versions.filter(F.col("version") == last).select(*MODEL_COLUMNS)
-
-
-def collect_centres(model: DataFrame, max_centres: int = MAX_MODEL_CENTRES) -> list[Centre]:
-    """The model's centres as ``(id, src, dest, referral, agent)`` tuples, by id.
-
-    Reads at most ``max_centres + 1`` rows and refuses larger models, which
-    are not a k-means segment model this labeller is meant for.
-    """
-    rows = model.select("id", *FEATURE_COLUMNS).limit(max_centres + 1).collect()
-    if len(rows) > max_centres:
-        raise ValueError(f"model has more than {max_centres} centres")
-    return sorted((int(r[0]), int(r[1]), int(r[2]), int(r[3]), int(r[4])) for r in rows)
-
-
-def with_centre_scores(events: DataFrame, centres: Sequence[Centre],
-                       features: Sequence[str] = FEATURE_COLUMNS,
-                       prefix: str = "_score") -> tuple[DataFrame, list[str]]:
-    """Add one squared-distance column per centre and the least of them.
-
-    Returns the frame and the names: the score columns, then the least score.
-    The four ids are turned into doubles once, and the scores and their
-    minimum are projections of their own, so the centre holding the minimum
-    is found by reading columns instead of recomputing them.
-    """
-    names = [f"{prefix}_{i}" for i in range(len(centres))]
-    if not centres:
-        return events, names
-    doubles = [f"{prefix}_x{i}" for i in range(len(features))]
-    as_double = events.withColumns(
-        {d: F.col(f).cast("double") for d, f in zip(doubles, features)})
-    scored = as_double.withColumns(
-        {n: centre_score(c[1:], doubles) for n, c in zip(names, centres)}).drop(*doubles)
-    best = f"{prefix}_best"
-    return scored.withColumn(best, least_score(names)), names + [best]
-
-
-def nearest_label(centres: Sequence[Centre], scores: Sequence[str]) -> Column:
-    """The label column for the names returned by :func:`with_centre_scores`."""
-    if not centres:
-        return F.lit(None).cast("int")
-    return nearest_of_scores(centres, scores[:-1], scores[-1])
+def collect_centres(model: DataFrame) -> list[Centre]:
+    """The model's centres as ``(id, src, dest, referral, agent)`` tuples, by id."""
+    return sorted(tuple(map(int, row)) for row in model.select("id", *FEATURE_COLUMNS).collect())
 
 
 def label_events(events: DataFrame, centres: Sequence[Centre], name: str = "cluster",
                  features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Add the id of each event's nearest centre (NULL when there are none)."""
-    scored, scores = with_centre_scores(events, centres, features)
-    return scored.withColumn(name, nearest_label(centres, scores)).drop(*scores)
+    return events.withColumn(name, nearest_centre(centres, features))
 
 
 def assign_cluster(events: DataFrame, model: DataFrame) -> DataFrame:

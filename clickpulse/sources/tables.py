@@ -40,7 +40,12 @@ def read_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export archive as a table, directory names as ``gen_dir`` and ``part_dir``."""
+    """The export archive as a table, directory names as ``gen_dir`` and ``part_dir``.
+
+    Other writers add files at any time. Events kept in memory from an earlier
+    read (``register_events``) are read anew after this.
+    """
+    spark.catalog.refreshByPath(table_path(data_dir, "event_archive"))
     return read_table(spark, data_dir, "event_archive", ARCHIVE_SCHEMA)
 
 

@@ -40,7 +40,7 @@ def _ingest_config(spark: SparkSession, data_dir: str, root: str,
     agents = common.agent_dictionary(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return ingest_stream.IngestStreamConfig(
         output=f"{root}/out", dests=dests, agents=agents,
-        archive=tables.read_event_archive(spark, data_dir),
+        archive=lambda: tables.read_event_archive(spark, data_dir),
         centre_versions=lambda: tables.read_centre_versions(spark, data_dir), **options)
 
 
@@ -136,17 +136,16 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def retrain_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain whenever the live table grows; the live model afterwards.
 
-    The live table is the stored events, written as two files so that the
-    trigger stream sees two arrivals and the model is retrained twice.
+    The live table is a copy of the stored events. Its files arrive together,
+    so the model is retrained once.
     """
     require_utc(spark)
     root = scratch_dir(spark, "retrain-live")
     store = ModelStore(spark, f"{root}/models")
     store.load_versions(tables.read_centre_versions(spark, data_dir))
     live = f"{root}/live"
-    common.events(spark, data_dir).repartition(2).write.parquet(live)
-    trigger = spark.readStream.schema(common.events(spark, data_dir).schema).option(
-        "maxFilesPerTrigger", "1").parquet(live)
+    common.events(spark, data_dir).write.parquet(live)
+    trigger = spark.readStream.schema(common.events(spark, data_dir).schema).parquet(live)
     run_retrain_stream(spark, trigger, lambda: spark.read.parquet(live), store,
                        f"{root}/checkpoint")
     return store.live_model()

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpulse.functions.columns import in_span, time_span
 from clickpulse.operators import rollups
 from clickpulse.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from clickpulse.streaming.runner import read_batches, run_batches, write_batch
@@ -72,12 +73,10 @@ def _process(output: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*EVENT_COLUMNS).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            span = rows.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+            span = time_span(rows)
             seen = read_batches(batch.sparkSession, f"{output}/events", EVENT_SCHEMA)
-            if span["lo"] is not None:
-                seen = seen.filter((F.col("batch_id") != batch_id)
-                                   & (F.col("ts") >= F.lit(span["lo"]))
-                                   & (F.col("ts") <= F.lit(span["hi"])))
+            if span:
+                seen = seen.filter((F.col("batch_id") != batch_id) & in_span(span))
             seen = seen.select(*EVENT_COLUMNS)
             new = rows.join(seen, _same_event(rows, seen), "left_anti")
             new = new.persist(StorageLevel.MEMORY_AND_DISK)

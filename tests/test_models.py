@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from clickpulse.functions.columns import time_span
 from clickpulse.operators import segments, training
 from clickpulse.plans import models as model_plans
 from clickpulse.schemas import CENTRE_VERSION_SCHEMA, EVENT_SCHEMA, FEATURE_COLUMNS
@@ -83,10 +84,8 @@ def test_model_swap_between_batches(spark):
         (1, 0, "GET", datetime(2026, 3, 2, 9, 10, tzinfo=timezone.utc), 2, 1, 0, 0),
         (1, 0, "GET", datetime(2026, 3, 2, 9, 40, tzinfo=timezone.utc), 3, 1, 0, 0),
     ], "src int, dest int, method string, ts timestamp, key long, size long, referral int, agent int")
-    lo = datetime(2026, 3, 2, 8, 59, tzinfo=timezone.utc)
-    hi = datetime(2026, 3, 2, 9, 40, tzinfo=timezone.utc)
     got = {r["key"]: (r["model_version"], r["cluster"])
-           for r in label_at_click_time(clicks, versions, lo, hi).collect()}
+           for r in label_at_click_time(clicks, versions, time_span(clicks)).collect()}
     assert got == {1: (None, None), 2: (1, 0), 3: (2, 1)}
 
 

@@ -38,7 +38,7 @@ def test_lookups_are_broadcast_and_labels_need_no_shuffle(spark, sf_dir):
     events = tables.read_event_archive(spark, sf_dir).drop("cluster")
     centres = segments.collect_centres(common.live_model(spark, sf_dir))
     labelled = plan(segments.label_events(events, centres), "simple")
-    assert "Exchange" not in labelled and "*(1) Project" in labelled
+    assert "Exchange" not in labelled and "Join" not in labelled and "Project" in labelled
 
 
 def test_no_python_udfs(spark, sf_dir):

@@ -50,7 +50,7 @@ def test_ingest_stream_survives_restart(spark, sf_dir, scratch):
     cfg = ingest_stream.IngestStreamConfig(
         output=f"{scratch}/out", dests=common.dest_dictionary(spark, sf_dir),
         agents=common.agent_dictionary(spark, sf_dir),
-        archive=tables.read_event_archive(spark, sf_dir),
+        archive=lambda: tables.read_event_archive(spark, sf_dir),
         centre_versions=lambda: tables.read_centre_versions(spark, sf_dir), export_buckets=8)
 
     def run():
@@ -107,7 +107,7 @@ def test_replayed_batch_changes_nothing(spark, sf_dir, scratch):
     cfg = ingest_stream.IngestStreamConfig(
         output=f"{scratch}/out", dests=common.dest_dictionary(spark, sf_dir),
         agents=common.agent_dictionary(spark, sf_dir),
-        archive=tables.read_event_archive(spark, sf_dir),
+        archive=lambda: tables.read_event_archive(spark, sf_dir),
         centre_versions=lambda: tables.read_centre_versions(spark, sf_dir), export_buckets=8)
     clicks = tables.read_click_log(spark, sf_dir)
     half = F.pmod(F.col("key"), F.lit(2))
@@ -153,7 +153,7 @@ def test_dashboard_over_batches_counts_each_kept_click_once(spark, sf_dir, scrat
     board.start(stored)
     cfg = ingest_stream.IngestStreamConfig(
         output=f"{scratch}/out", dests=dests, agents=common.agent_dictionary(spark, sf_dir),
-        archive=tables.read_event_archive(spark, sf_dir),
+        archive=lambda: tables.read_event_archive(spark, sf_dir),
         centre_versions=lambda: tables.read_centre_versions(spark, sf_dir),
         on_batch=[board.on_batch])
     stream = read_stream(spark, source, RAW_CLICK_SCHEMA, max_files_per_trigger=1)
