@@ -31,8 +31,10 @@ SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 
 def words_of(text: bytes) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return text.decode().lower().encode().translate(SPACES).split()
+    """Lower-case words without ASCII punctuation; any white space parts them."""
+    if not text.isascii():
+        text = " ".join(text.decode().lower().split()).encode()
+    return text.lower().translate(SPACES).split()
 
 
 def _shingles(words: list[bytes], size: int) -> set[tuple[bytes, ...]]:
