@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import given_id, id_or_least, per_batch, texts
 
 K1, B = 1.2, 0.75
-#: Items whose words share one upper bound.
-BLOCK = 16
+#: Items whose words share one upper bound. Larger blocks give looser bounds, which settle fewer passages.
+BLOCK = 4
 #: Items in one index. A larger benchmark is searched in several indexes, one after another.
-ITEMS = 20_000
+ITEMS = 5_000
 WORDS = 1 << 17
 SPACES = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
