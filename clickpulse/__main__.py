@@ -30,7 +30,8 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 continue
             sig = inspect.signature(fn)
             returns = sig.return_annotation
-            if list(sig.parameters)[:2] == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
+            needed = [p.name for p in sig.parameters.values() if p.default is p.empty]
+            if needed == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return dict(sorted(found.items()))
 

@@ -113,10 +113,12 @@ def classify_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
     id) taken as an aggregation (reduced inside every task before the
     shuffle), and the winners' row ids are joined back to the clicks by row
     id. A click re-sent a great many times therefore never lands whole in one
-    task. Row ids follow the read order, so a recomputed partition gets the
-    same ids.
+    task. Both sides of that join must see the same ids, so pass clicks that
+    were numbered and stored (``sources.tables.numbered_clicks``) unless
+    ``raw`` always reads its rows in the same order and the same splits.
     """
-    numbered = raw.select(*RAW_CLICK_COLUMNS).withColumn("_row_id", F.monotonically_increasing_id())
+    numbered = raw.select(*RAW_CLICK_COLUMNS, "_row_id") if "_row_id" in raw.columns else (
+        raw.select(*RAW_CLICK_COLUMNS).withColumn("_row_id", F.monotonically_increasing_id()))
     encoded = encode_clicks(numbered, dests, agents)
     checked = (encoded.withColumn("_field_reason", _field_reason())
                .join(stored, EVENT_KEY, "left"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.functions.columns import epoch_micros, utc_day
@@ -9,19 +10,25 @@ from clickpulse.operators import ingest, rollups
 from clickpulse.operators.segments import collect_centres
 from clickpulse.plans import common
 from clickpulse.plans.dashboard import DEST_DICTIONARY_SQL
-from clickpulse.session import require_utc, scratch_dir
+from clickpulse.schemas import EVENT_KEY
+from clickpulse.session import path_exists, require_utc, scratch_dir
 from clickpulse.sources import csv_lines, dictionaries, tables
 from clickpulse.sources.rollup_store import RollupStore
 
 
-def build_dest_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The destination URL dictionary with its no-referral entry."""
-    return dictionaries.build_dest_dictionary(tables.read_dest_lines(spark, data_dir))
+def _stored_dictionary(dictionary: DataFrame, path: str) -> DataFrame:
+    dictionaries.write_dictionary(dictionary, path)
+    return dictionary.sparkSession.read.parquet(path)
 
 
-def build_agent_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-agent dictionary."""
-    return dictionaries.build_agent_dictionary(tables.read_agent_lines(spark, data_dir))
+def build_dest_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The destination URL dictionary with its no-referral entry, stored at ``output``."""
+    return _stored_dictionary(common.dest_dictionary(spark, data_dir), output or scratch_dir(spark, "dests"))
+
+
+def build_agent_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The user-agent dictionary, stored at ``output``."""
+    return _stored_dictionary(common.agent_dictionary(spark, data_dir), output or scratch_dir(spark, "agents"))
 
 
 def dictionary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,24 +37,41 @@ def dictionary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                                            tables.read_agent_lines(spark, data_dir))
 
 
-def run_ingest(spark: SparkSession, data_dir: str) -> ingest.IngestResult:
-    """Ingest all raw clicks of a data folder against its archive and live model."""
+def run_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> ingest.IngestResult:
+    """Ingest all raw clicks of a data folder against its archive and live model.
+
+    Kept clicks are appended to ``output/events`` and the others, with the
+    reason, to ``output/quarantine``; both tables are returned as they are
+    then. Keys that are in ``output/events`` already count as stored, so a run
+    that is repeated, or that died between the two tables, adds no event twice.
+    Without ``output`` the tables are new ones in the scratch folder.
+    """
     require_utc(spark)
-    raw = tables.read_click_log(spark, data_dir)
+    output = output or scratch_dir(spark, "ingest")
+    events, quarantine = f"{output}/events", f"{output}/quarantine"
+    raw = tables.numbered_clicks(tables.read_click_log(spark, data_dir), scratch_dir(spark, "clicks"))
+    stored = tables.read_event_archive(spark, data_dir).select(*EVENT_KEY)
+    if path_exists(spark, events):
+        stored = stored.unionByName(tables.read_events_table(spark, events).select(*EVENT_KEY))
     centres = collect_centres(common.live_model(spark, data_dir))
-    return ingest.ingest_clicks(raw, common.dest_dictionary(spark, data_dir),
-                                common.agent_dictionary(spark, data_dir),
-                                tables.read_event_archive(spark, data_dir), centres)
+    classified = ingest.classify_clicks(raw, common.dest_dictionary(spark, data_dir), common.agent_dictionary(spark, data_dir),
+                                        ingest.stored_keys(stored, raw), centres).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest.rejected_clicks(classified).write.mode("append").parquet(quarantine)
+        tables.append_events(ingest.accepted_events(classified), events)
+    finally:
+        classified.unpersist()
+    return ingest.IngestResult(tables.read_events_table(spark, events), spark.read.parquet(quarantine))
 
 
-def ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw clicks ingested: encoded, checked, deduplicated by key and labelled."""
-    return run_ingest(spark, data_dir).accepted
+def ingest_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raw clicks ingested: encoded, checked, deduplicated by key, labelled and stored."""
+    return run_ingest(spark, data_dir, output).accepted
 
 
-def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw clicks that ingest does not store, with the first reason."""
-    return run_ingest(spark, data_dir).rejected
+def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Raw clicks that ingest does not store, with the first reason, from the quarantine table."""
+    return run_ingest(spark, data_dir, output).rejected
 
 
 def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +112,11 @@ def append_encoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_events_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly ingested clicks into the stored per-second source rollup.
 
-    The rollup table lives in the session's checkpoint folder; the batch is
-    merged twice to show that a replayed merge changes nothing.
+    The rollup table lives in the session's checkpoint folder.
     """
     store = RollupStore(spark, scratch_dir(spark, "events-by-second"), "src")
     store.create(rollups.events_by_second(common.events(spark, data_dir)))
-    new_rows = ingest_clicks(spark, data_dir)
-    store.merge(0, new_rows)
-    store.merge(0, new_rows)
+    store.merge(0, ingest_clicks(spark, data_dir))
     return store.read()
 
 

@@ -17,6 +17,7 @@ from clickpulse.schemas import (
     CENTRE_VERSION_SCHEMA,
     COUNTER_SAMPLE_SCHEMA,
     EVENT_COLUMNS,
+    EVENT_SCHEMA,
     LINE_FILE_SCHEMA,
     RAW_CLICK_SCHEMA,
 )
@@ -101,6 +102,17 @@ def read_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_events(read_event_archive(spark, data_dir))
 
 
+def numbered_clicks(raw: DataFrame, path: str) -> DataFrame:
+    """Clicks stored at ``path`` with a ``_row_id`` that stays theirs however often they are read."""
+    raw.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def read_events_table(spark: SparkSession, path: str) -> DataFrame:
+    """The events that ``append_events`` stored at ``path``."""
+    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+
+
 def append_events(events: DataFrame, path: str) -> None:
     """Append checked events to the events table at ``path``, one folder per day.
 
