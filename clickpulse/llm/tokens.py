@@ -12,6 +12,8 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +28,19 @@ from clickpulse.session import scratch_dir
 #: Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
+#: Marks that may follow a word. Those of the special tokens are left out.
+MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
+MARK_BYTES = MARKS.encode()
+
 #: For each control byte, which of the four bytes of each of its four numbers are written.
 WRITTEN = np.arange(4) <= (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)[:, :, None]
 
 
+def _ends_in_letter(word: bytes) -> bool:
+    """Whether the word ends in a letter or number, also once it is composed and in lower case."""
+    return normalize("NFC", word[-4:].decode(errors="ignore")[-1:]).lower()[-1:].isalnum()
+
+
 class Encoder:
     """Encodes texts with a vocabulary that drops white space between words.
 
@@ -44,6 +55,27 @@ class Encoder:
         self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         upper, lower = self.tokenizer.encode_batch(["ABCDEFG HIJKLMN OPQRST UVWXYZ", "abcdefg hijklmn opqrst uvwxyz"], add_special_tokens=False)
         self.folds = upper.ids == lower.ids
+        apart = self._ids(["ab", "\u00e9", "7", *MARKS, *(x + mark for mark in MARKS for x in ("ab", "\u00e9", "7"))])
+        stems, marks, whole = apart[:3], apart[3 : 3 + len(MARKS)], apart[3 + len(MARKS) :]
+        self.parts = whole == [stem + mark for mark in marks for stem in stems]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words. If the vocabulary parts words from the marks after them, each is encoded alone."""
+        known, joined = self.known, []
+        if self.parts:
+            whole = []
+            for word in new:
+                stem = word.rstrip(MARK_BYTES)
+                if len(stem) < len(word) and _ends_in_letter(stem):
+                    joined.append((word, stem, word[len(stem) :]))
+                else:
+                    whole.append(word)
+            new = list({*whole, *chain.from_iterable(x[1:] for x in joined)}.difference(known))
+        known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
+        known.update((word, known[stem] + known[marks]) for word, stem, marks in joined)
 
     def _words(self, text: bytes) -> list[bytes]:
         """The words, in lower case if that gives the same ids, so that fewer have to be remembered."""
@@ -58,12 +90,12 @@ class Encoder:
         out, known = [], self.known
         for i in range(0, len(many), 256):
             words = [self._words(text) for text in many[i : i + 256]]
-            if new := list({w for text in words for w in text if w not in known}):
+            distinct = set(chain.from_iterable(words))
+            if new := list(distinct.difference(known)):
                 if len(known) > REMEMBERED:
                     known.clear()
-                    new = list({w for text in words for w in text})
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(new, found, strict=True))
+                    new = list(distinct)
+                self._learn(new)
             out += [b"".join(map(known.__getitem__, text)) for text in words]
         return out
 
