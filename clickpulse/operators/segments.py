@@ -34,7 +34,7 @@ def current_model(centre_versions: DataFrame) -> DataFrame:
 
 def collect_centres(model: DataFrame) -> list[Centre]:
     """The model's centres as ``(id, src, dest, referral, agent)`` tuples, by id."""
-    return sorted(tuple(map(int, row)) for row in model.select("id", *FEATURE_COLUMNS).collect())
+    return sorted(tuple(map(int, row)) for row in model.filter("id is not null").select("id", *FEATURE_COLUMNS).collect())
 
 
 def label_events(events: DataFrame, centres: Sequence[Centre], name: str = "cluster",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators.segments import current_model
 from clickpulse.session import require_utc
-from clickpulse.sources import tables
+from clickpulse.sources import csv_lines, tables
 from clickpulse.sources.dictionaries import build_agent_dictionary, build_dest_dictionary
 
 # Reporting instant and replay period of the bundled snapshot: its stored
@@ -40,6 +40,12 @@ def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_event_archive(spark, data_dir)
 
 
+def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events of the good export lines."""
+    require_utc(spark)
+    return csv_lines.parse_event_lines(tables.read_click_lines(spark, data_dir))
+
+
 def dest_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_dest_dictionary(tables.read_dest_lines(spark, data_dir))
 

@@ -85,27 +85,31 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reject_summary(run_ingest(spark, data_dir).rejected, raw)
 
 
-def parse_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed events of the good export lines."""
+def parse_event_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed events of the good export lines; the others go to the new table ``quarantine`` with a reason."""
     require_utc(spark)
-    return csv_lines.parse_event_lines(tables.read_click_lines(spark, data_dir))
+    bad = csv_lines.bad_event_lines(tables.read_click_lines(spark, data_dir))
+    bad.write.parquet(quarantine or scratch_dir(spark, "bad-lines"))
+    return common.parsed_lines(spark, data_dir)
 
 
-def render_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events rendered as export lines."""
-    return csv_lines.render_event_lines(common.events(spark, data_dir))
+def render_event_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stored events as export lines, written as text files to the new folder ``output``."""
+    output = output or scratch_dir(spark, "event-lines")
+    csv_lines.render_event_lines(common.events(spark, data_dir)).write.text(output, lineSep="\n")
+    return spark.read.text(output, lineSep="\n")
 
 
 def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export-line times as timestamps, epoch microseconds and UTC days."""
-    parsed = parse_event_lines(spark, data_dir)
+    parsed = common.parsed_lines(spark, data_dir)
     return parsed.select("key", "src", "ts", epoch_micros("ts").alias("ts_micros"),
                          utc_day("ts").alias("day"))
 
 
 def append_encoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed export rows to append, one per key not yet stored."""
-    return ingest.append_encoded_events(parse_event_lines(spark, data_dir),
+    return ingest.append_encoded_events(common.parsed_lines(spark, data_dir),
                                         tables.read_event_archive(spark, data_dir))
 
 

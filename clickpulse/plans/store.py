@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import explore, retention, rollups
 from clickpulse.plans import common
-from clickpulse.session import require_utc
+from clickpulse.schemas import EVENT_SCHEMA
+from clickpulse.session import require_utc, scratch_dir
 from clickpulse.sources import tables
 
 EVENT_FIELDS = "src, dest, method, ts, key, size, referral, agent, cluster"
@@ -97,14 +98,24 @@ def bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.bucket_counts(common.events(spark, data_dir), 8)
 
 
-def retain_newest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10,000 newest stored events: the capped hot table."""
-    return retention.retain_newest(common.events(spark, data_dir), cap=10_000, buckets=1)
+def retain_newest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The 10,000 newest stored events, written as the new hot table ``output``."""
+    output = output or scratch_dir(spark, "hot-events")
+    retention.retain_newest(common.events(spark, data_dir), cap=10_000, buckets=1).write.parquet(output)
+    return spark.read.schema(EVENT_SCHEMA).parquet(output)
 
 
-def expire_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored events of the last 180 seconds before the snapshot instant."""
-    return retention.expire_events(common.events(spark, data_dir), common.SNAPSHOT_NOW, 180)
+def expire_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stored events of the last 180 seconds before the snapshot instant.
+
+    Older ones are first archived in ``output/expired``; then the rest is
+    written to ``output/hot``, so a run that dies in between loses no event.
+    """
+    output = output or scratch_dir(spark, "expiry")
+    events = common.events(spark, data_dir)
+    retention.expired_events(events, common.SNAPSHOT_NOW, 180).write.parquet(f"{output}/expired")
+    retention.expire_events(events, common.SNAPSHOT_NOW, 180).write.parquet(f"{output}/hot")
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{output}/hot")
 
 
 def capped_events_by_second(spark: SparkSession, data_dir: str) -> DataFrame:

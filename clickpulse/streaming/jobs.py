@@ -8,11 +8,15 @@ draining, the same functions serve live traffic.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickpulse.functions.columns import time_span
 from clickpulse.plans import common
-from clickpulse.plans.ingest import INGEST_CLASSIFIED_SQL, INGEST_CLICKS_SQL
+from clickpulse.plans.ingest import INGEST_CLASSIFIED_SQL, INGEST_CLICKS_SQL, run_ingest
 from clickpulse.schemas import ARCHIVE_SCHEMA, EVENT_COLUMNS, RAW_CLICK_SCHEMA
 from clickpulse.session import require_utc, scratch_dir
 from clickpulse.sources import tables
@@ -22,6 +26,9 @@ from clickpulse.streaming.hot_table import Dashboard, HotTable
 from clickpulse.streaming.retrain import run_retrain_stream
 from clickpulse.streaming.runner import read_stream, stream_glob
 
+# When the model of the bundled snapshot is withdrawn.
+SNAPSHOT_CLEARED_AT = datetime(2026, 3, 2, 10, 30, tzinfo=timezone.utc)
+
 
 def _click_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, stream_glob(tables.table_path(data_dir, "click_log")),
@@ -75,6 +82,21 @@ def score_with_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "ts", "key", "src", "model_version", "cluster")
 
 
+def clear_model(spark: SparkSession, data_dir: str, cleared_at: datetime = SNAPSHOT_CLEARED_AT) -> DataFrame:
+    """The segment answer per ingested click when the live model is withdrawn at ``cleared_at``.
+
+    Each click has the model live at its time. After the clearing it has none,
+    and the answer -1, until another model is promoted.
+    """
+    kept = run_ingest(spark, data_dir).accepted
+    store = ModelStore(spark, scratch_dir(spark, "clear-model"))
+    store.load_versions(tables.read_centre_versions(spark, data_dir))
+    store.clear(cleared_at)
+    span = time_span(kept) or (0, 0)
+    return ingest_stream.label_at_click_time(kept.drop("cluster"), store.versions(), span).select(
+        "ts", "key", "src", "model_version", "cluster", F.coalesce("cluster", F.lit(-1)).alias("decision"))
+
+
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four rollups kept current over the stored events arriving as a stream."""
     require_utc(spark)
@@ -176,6 +198,21 @@ SELECT ts, key, src, model_version, CAST(centre AS INTEGER) AS cluster
 FROM scored_at WHERE pick2 = 1
 """
 
+CLEAR_MODEL_SQL = f"""
+WITH scored AS ({SCORE_WITH_LATEST_MODEL_SQL}),
+cleared AS (
+  SELECT s.ts, s.key, s.src, s.model_version, s.cluster,
+         s.ts >= TIMESTAMPTZ '2026-03-02 10:30:00+00' AND
+         (SELECT min(promoted_at) FROM centre_versions v WHERE v.version = s.model_version)
+           <= TIMESTAMPTZ '2026-03-02 10:30:00+00' AS gone
+  FROM scored s
+)
+SELECT ts, key, src, CASE WHEN gone THEN NULL ELSE model_version END AS model_version,
+       CASE WHEN gone THEN NULL ELSE cluster END AS cluster,
+       CAST(CASE WHEN gone THEN -1 ELSE COALESCE(cluster, -1) END AS INTEGER) AS decision
+FROM cleared
+"""
+
 STREAM_ROLLUPS_SQL = f"""
 WITH events AS ({common.STORED_EVENTS_SQL})
 SELECT 'events_sessions' AS rollup, CAST(NULL AS TIMESTAMPTZ) AS second_ts, src, dest,

@@ -103,3 +103,19 @@ def test_replayed_retraining_round_reuses_its_version(spark, sf_dir):
     first = _round_version(spark, store, 0)
     again = _round_version(spark, store, 0)
     assert first == again == 7
+
+
+def test_cleared_model_labels_nothing_until_the_next_promotion(spark):
+    def at(hour):
+        return datetime(2026, 3, 2, hour, tzinfo=timezone.utc)
+
+    store = ModelStore(spark, tempfile.mkdtemp(prefix="run-") + "/models")
+    store.load_versions(spark.createDataFrame(_version_rows(1, [(3, 10)], at(8)), CENTRE_VERSION_SCHEMA))
+    store.clear(at(10))
+    assert store.live_model().isEmpty()
+    assert segments.collect_centres(segments.current_model(store.versions())) == []
+    version = store.stage(spark.createDataFrame([(5, 0, 0, 0, 0)], "id int, src int, dest int, referral int, agent int"))
+    store.promote(version, at(12))
+    clicks = spark.createDataFrame([(1, 0, 0, 0, at(h)) for h in (7, 9, 11, 13)], "src int, dest int, referral int, agent int, ts timestamp")
+    found = label_at_click_time(clicks, store.versions(), time_span(clicks)).orderBy("ts").select("model_version", "cluster").collect()
+    assert list(map(tuple, found)) == [(None, None), (1, 3), (None, None), (version, 5)]

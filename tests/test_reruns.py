@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from clickpulse.plans import archive, ingest
+from clickpulse.plans import archive, common, ingest, store
 
 
 def test_ingest_again_stores_nothing_new(spark, odd_dir, tmp_path):
@@ -29,3 +29,21 @@ def test_warehouse_load_again_doubles_nothing(spark, odd_dir):
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     first = archive.load_events_to_warehouse(spark, odd_dir, url, properties=driver).count()
     assert archive.load_events_to_warehouse(spark, odd_dir, url, properties=driver).count() == first > 0
+
+
+def test_lines_are_written_and_bad_ones_kept_apart(spark, odd_dir, tmp_path):
+    lines, bad = str(tmp_path / "lines"), str(tmp_path / "bad")
+    rendered = ingest.render_event_lines(spark, odd_dir, lines).count()
+    assert spark.read.text(lines, lineSep="\n").count() == rendered == common.events(spark, odd_dir).count()
+    good = ingest.parse_event_lines(spark, odd_dir, bad).count()
+    stored = spark.read.parquet(bad)
+    assert stored.columns == ["value", "reason"] and stored.filter("reason is null").isEmpty()
+    assert good + stored.count() == spark.read.parquet(f"{odd_dir}/click_lines.parquet").count()
+
+
+def test_expired_events_are_archived(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "expiry")
+    kept = store.expire_events(spark, odd_dir, output)
+    expired = spark.read.schema(kept.schema).parquet(f"{output}/expired")
+    assert not expired.isEmpty()
+    assert sorted(map(str, kept.unionByName(expired).collect())) == sorted(map(str, common.events(spark, odd_dir).collect()))
