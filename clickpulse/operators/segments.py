@@ -93,3 +93,17 @@ def number_centres(centres: DataFrame) -> DataFrame:
     return centres.select(
         (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("id"),
         *FEATURE_COLUMNS)
+
+
+def segment_migration(events: DataFrame, centre_versions: DataFrame) -> DataFrame:
+    """Events per pair of segments: by the last promoted model but one, and by the last.
+
+    Segment ids change their meaning with each model; this shows where the
+    events of each old segment went. Without two promoted models there are no rows.
+    """
+    promoted = centre_versions.filter(F.col("promoted_at").isNotNull()).select("version").distinct()
+    last = [row["version"] for row in promoted.orderBy(F.desc("version")).limit(2).collect()]
+    labelled = events if len(last) == 2 else events.limit(0)
+    for name, version in zip(("to_cluster", "from_cluster"), last + [None] * (2 - len(last)), strict=True):
+        labelled = label_events(labelled, collect_centres(centre_versions.filter(F.col("version") == F.lit(version))), name)
+    return labelled.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("events"))

@@ -62,6 +62,11 @@ def dashboard_windows(spark: SparkSession, data_dir: str) -> DataFrame:
                                        common.SNAPSHOT_NOW, list(DASHBOARD_WINDOWS), 10)
 
 
+def referral_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the visitors of each destination come from, over all stored events."""
+    return reports.referral_report(common.events(spark, data_dir), common.dest_dictionary(spark, data_dir))
+
+
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per second over about the last minute of polled counters."""
     return counters.counter_rate(tables.read_counter_samples(spark, data_dir))
@@ -287,3 +292,17 @@ UNION ALL
 UNION ALL
 {_panels_sql('2026-03-02 09:59:00+00', 60)}
 """
+
+REFERRAL_REPORT_SQL = f"""
+WITH events AS ({common.STORED_EVENTS_SQL}), dests AS ({DEST_DICTIONARY_SQL}),
+named AS (
+  SELECT d.url, r.url AS source FROM events e JOIN dests d ON e.dest = d.id LEFT JOIN dests r ON e.referral = r.id
+),
+ranked AS (
+  SELECT url, source, row_number() OVER (PARTITION BY url ORDER BY count(*) DESC, source) AS place
+  FROM named WHERE source <> '' GROUP BY url, source
+)
+SELECT n.url, count(*) AS clicks, count(*) FILTER (WHERE n.source = '') AS direct,
+       count(DISTINCT n.source) FILTER (WHERE n.source <> '') AS referrers, any_value(t.source) AS top_referral
+FROM named n LEFT JOIN ranked t ON t.url = n.url AND t.place = 1 GROUP BY n.url
+"""

@@ -28,6 +28,11 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_sizes(common.events(spark, data_dir), common.live_model(spark, data_dir))
 
 
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the events of each segment went when the live model replaced the one before."""
+    return segments.segment_migration(common.events(spark, data_dir), tables.read_centre_versions(spark, data_dir))
+
+
 def _store_from(spark: SparkSession, data_dir: str, job: str) -> ModelStore:
     require_utc(spark)
     store = ModelStore(spark, scratch_dir(spark, job))
@@ -132,3 +137,16 @@ SELECT src, dest, referral, agent,
         CAST(agent AS DOUBLE)] AS features
 FROM event_archive WHERE regexp_matches(part_dir, '^[0-9]')
 """
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH events AS ({common.STORED_EVENTS_SQL}),
+numbered AS (SELECT *, row_number() OVER () AS event_no FROM events),
+last_two AS (SELECT DISTINCT version FROM centre_versions WHERE promoted_at IS NOT NULL ORDER BY version DESC LIMIT 2),
+scored AS MATERIALIZED (
+  SELECT e.event_no, m.version, m.id, row_number() OVER (PARTITION BY e.event_no, m.version ORDER BY {_SCORE}, m.id) AS pick
+  FROM numbered e, centre_versions m WHERE m.version IN (SELECT version FROM last_two)
+)
+SELECT CAST(f.id AS INTEGER) AS from_cluster, CAST(t.id AS INTEGER) AS to_cluster, count(*) AS events
+FROM scored f JOIN scored t ON f.event_no = t.event_no AND f.version < t.version
+WHERE f.pick = 1 AND t.pick = 1 GROUP BY 1, 2
+"""
