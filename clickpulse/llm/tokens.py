@@ -187,29 +187,21 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
     ranks[ids_by_rank] = np.arange(len(ids_by_rank), dtype=np.uint32)
     shared = spark.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("struct<control:binary,data:binary>")
-    def ranked(counts: pa.Array, controls: pa.Array, data: pa.Array) -> pa.Array:
-        rows = zip(counts.to_pylist(), controls.to_pylist(), data.to_pylist(), strict=True)
-        packed = [pack_numbers(shared.value[unpack_numbers(*row)]) for row in rows]
-        return pa.array([{"control": c, "data": d} for c, d in packed], pa.struct([("control", pa.binary()), ("data", pa.binary())]))
-
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             counts = batch.column("n_tokens").to_numpy()
             ends = start + np.cumsum(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(counts), part, np.int32)), pa.array(ends - counts), *batch.columns], ["part", "start_in_part", *batch.schema.names]
-            )
+            rows = zip(*(batch.column(c).to_pylist() for c in ("n_tokens", "control", "data")), strict=True)
+            packed = [pack_numbers(shared.value[unpack_numbers(*row)]) for row in rows]
+            yield pa.RecordBatch.from_pydict({
+                "part": np.full(len(counts), part, np.int32), "start_in_part": ends - counts, "id": batch.column("id"), "n_tokens": counts,
+                "control": pa.array([c for c, _ in packed], pa.binary()), "data": pa.array([d for _, d in packed], pa.binary()),
+            })
             start = int(ends[-1]) if len(ends) else start
 
-    ordered = (
-        encoded.withColumn("new", ranked("n_tokens", "control", "data"))
-        .select("id", "tie", "n_tokens", "new.control", "new.data")
-        .repartitionByRange(partitions(spark), "id", "tie")
-        .sortWithinPartitions("id", "tie")
-        .drop("tie")
-    )
+    # ranks are given after the shuffle, as Spark computes the rows before it twice to find the ranges
+    ordered = encoded.repartitionByRange(partitions(spark), "id", "tie").sortWithinPartitions("id", "tie").drop("tie")
     names = "part int, start_in_part long, id long, n_tokens long, control binary, data binary"
     ordered.mapInArrow(placed, names).write.option("compression", "zstd").parquet(f"{path}/documents")
 
