@@ -42,10 +42,11 @@ def _ends_in_letter(word: bytes) -> bool:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary that drops white space between words.
+    """Encodes texts with any vocabulary.
 
-    Such a vocabulary gives a word the same ids wherever it stands, so each
-    word is encoded once and then looked up.
+    One that drops white space between words gives a word the same ids wherever
+    it stands, so each word is encoded once and then looked up. With others,
+    whole texts are encoded.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -58,6 +59,8 @@ class Encoder:
         apart = self._ids(["ab", "\u00e9", "7", *MARKS, *(x + mark for mark in MARKS for x in ("ab", "\u00e9", "7"))])
         stems, marks, whole = apart[:3], apart[3 : 3 + len(MARKS)], apart[3 + len(MARKS) :]
         self.parts = whole == [stem + mark for mark in marks for stem in stems]
+        several = ["ab cd ab", "Ab, cd.  7\u00e9\n\n\tEf (gh) 7 8", " the end\r\nof the line "]
+        self.by_word = self._ids(several) == [b"".join(self._ids(text.split())) for text in several]
 
     def _ids(self, words: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -87,6 +90,8 @@ class Encoder:
 
     def encode(self, many: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        if not self.by_word:
+            return [ids for i in range(0, len(many), 256) for ids in self._ids([text.decode() for text in many[i : i + 256]])]
         out, known = [], self.known
         for i in range(0, len(many), 256):
             words = [self._words(text) for text in many[i : i + 256]]
