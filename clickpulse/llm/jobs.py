@@ -6,13 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import contamination, fingerprints, language_model, lines, packing, passages, secrets, suffixes, tokens, vectors
+from clickpulse.llm import byte_pairs, contamination, fingerprints, language_model, lines, packing, passages, secrets, suffixes, tokens, vectors
 from clickpulse.llm.common import read_table
 
 
-def default_vocabulary() -> str:
+def default_vocabulary(name: str = "word_bpe_49k.json") -> str:
     """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +63,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each document is predicted from trusted text, and whether it is kept."""
     return language_model.quality_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Byte-pair ids of all documents, and the texts that they spell again."""
+    return byte_pairs.round_trip(read_table(spark, data_dir, "documents"), vocabulary or default_vocabulary("byte_bpe_50k.json"))
