@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.llm import byte_pairs, contamination, fingerprints, language_model, lines, packing, passages, secrets, suffixes, tokens, vectors
+from clickpulse.llm import byte_pairs, contamination, divergence, fingerprints, language_model, lines, packing, passages, secrets, suffixes, tokens, vectors
 from clickpulse.llm.common import read_table
 
 
@@ -68,3 +68,8 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Byte-pair ids of all documents, and the texts that they spell again."""
     return byte_pairs.round_trip(read_table(spark, data_dir, "documents"), vocabulary or default_vocabulary("byte_bpe_50k.json"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ from each other in their words, and which words tell them apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
