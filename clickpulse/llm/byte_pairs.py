@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,10 @@ from tokenizers import Tokenizer
 from clickpulse.llm.common import given_id, id_or_least, per_batch, texts
 from clickpulse.llm.tokens import read_vocabulary
 
-#: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
-#: Characters of text that are turned into arrays at once.
-CHUNK = 1 << 23
+#: Words whose ids a Python worker remembers. Once there are more, it keeps the more frequent half.
+REMEMBERED = 300_000
+#: Bytes of text that are turned into arrays at once.
+CHUNK = 1 << 22
 
 #: How byte-level vocabularies part a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -90,7 +91,9 @@ class BytePairs:
         told = {i: token for token, i in ids.items()} | {i: token for token, i in self.added.items()}
         bytes_ = [self._bytes(told[i]) if i in told else b"" for i in range(self.size)]
         self.spelled = Slices(np.frombuffer(b"".join(bytes_), np.uint8), np.array([len(x) for x in bytes_]))
-        self._forget()
+        self.known = {mark: i for i, mark in enumerate(self.added)}
+        self.ids = Slices(np.array(list(self.added.values()), np.uint32), np.ones(len(self.added)))
+        self.uses = np.full(len(self.added), np.iinfo(np.int64).max // 2)
 
     def _check_order(self) -> None:
         """Merging by rank over many words at once is right if no merge takes a token that a later one makes."""
@@ -103,8 +106,11 @@ class BytePairs:
         return bytes(map(self.byte_of.get, token)) if all(x in self.byte_of for x in token) else token.encode()
 
     def _forget(self) -> None:
-        self.known = {mark: i for i, mark in enumerate(self.added)}
-        self.ids = Slices(np.array(list(self.added.values()), np.uint32), np.ones(len(self.added)))
+        """Drop the words used least."""
+        keep = np.sort(np.argsort(-self.uses, kind="stable")[: max(REMEMBERED // 2, len(self.added))])
+        words = list(self.known)
+        self.known = {words[i]: n for n, i in enumerate(keep.tolist())}
+        self.ids, self.uses = Slices(self.ids.joined(keep), self.ids.sizes[keep]), self.uses[keep]
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1."""
@@ -179,7 +185,9 @@ class BytePairs:
             codes.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
         if len(known) > old:
             self.ids = self.ids.extended(self.merged([word.encode() for word in list(known)[old:]]))
+            self.uses = np.append(self.uses, np.zeros(len(known) - old, np.int64))
         which = np.concatenate([np.zeros(0, np.int64), *codes])
+        self.uses += np.bincount(which, minlength=len(self.uses))
         ends = np.append(0, np.cumsum(self.ids.sizes[which]))[np.cumsum([len(x) for x in codes], dtype=np.int64)]
         return np.split(self.ids.joined(which), ends[:-1]) if many else []
 
@@ -194,16 +202,12 @@ def coder(vocabulary: str) -> BytePairs:
     return BytePairs(vocabulary)
 
 
-def _pieces(many: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``CHUNK`` bytes together."""
-    first = total = 0
-    for i, text in enumerate(many):
-        total += len(text)
-        if total > CHUNK:
-            yield first, i + 1
-            first, total = i + 1, 0
-    if first < len(many):
-        yield first, len(many)
+def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Slices with about ``CHUNK`` bytes in a column."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(batch)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        yield batch.slice(a, b - a)
 
 
 ENCODED = pa.schema([("id", pa.int64()), ("ids", pa.binary())])
@@ -220,10 +224,9 @@ def encode_texts(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     spec = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def encode(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
-        many, ids = texts(batch), batch.column("id")
-        for a, b in _pieces(many):
-            found = coder(spec.value).encode([text.decode(errors="replace") for text in many[a:b]])
-            yield {"id": ids[a:b], "ids": pa.array([x.astype("<u4").tobytes() for x in found], pa.binary())}
+        for piece in _pieces(batch, "text"):
+            found = coder(spec.value).encode([text.decode(errors="replace") for text in texts(piece)])
+            yield {"id": piece.column("id"), "ids": pa.array([x.astype("<u4").tobytes() for x in found], pa.binary())}
 
     rows = docs.select(id_or_least().alias("id"), "text").mapInArrow(per_batch(encode, ENCODED), "id long, ids binary")
     return rows.select(given_id(F.col("id")).alias("doc_id"), "ids")
@@ -234,10 +237,9 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     spec = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
 
     def decode(batch: pa.RecordBatch) -> Iterator[dict[str, list]]:
-        many = [x or b"" for x in batch.column("ids").to_pylist()]
-        for a, b in _pieces(many):
-            found = [coder(spec.value).decode(np.frombuffer(x, "<u4")) for x in many[a:b]]
-            yield {"id": batch.column("id")[a:b], "ids": batch.column("ids")[a:b], "text": found}
+        for piece in _pieces(batch, "ids"):
+            found = [coder(spec.value).decode(np.frombuffer(x or b"", "<u4")) for x in piece.column("ids").to_pylist()]
+            yield {"id": piece.column("id"), "ids": piece.column("ids"), "text": found}
 
     rows = encoded.select(id_or_least().alias("id"), "ids").mapInArrow(per_batch(decode, DECODED), "id long, ids binary, text string")
     return rows.select(given_id(F.col("id")).alias("doc_id"), "ids", "text")
