@@ -209,7 +209,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where("source != item")
     sums = values.where("part = 'pair'").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     pairs = pairs.join(sums, ["lang", "source", "item"], "left").fillna({"value": 0}).withColumn("part", F.lit("pair"))
-    found = pairs.unionByName(values.where("part = 'term'"))
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where((F.col("part") == "pair") | (F.col("rank") <= TOP))
-    return ranked.select("lang", "source", "part", "item", "value", "rank")
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    rank = F.row_number().over(order).alias("rank")
+    terms = values.where("part = 'term'").select("*", rank).where(F.col("rank") <= TOP)  # each task sends its best only
+    return pairs.select("*", rank).unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
