@@ -117,9 +117,10 @@ def _suffix_places(docs: DataFrame, length: int) -> DataFrame:
         rows, ids = batch.column("row").to_numpy(), batch.column("id").to_numpy()
         many, wanted = batch.column("text").to_pylist(), [numbers(x) for x in batch.column("starts").to_pylist()]
         edge = np.int64(1) << np.int64(40)
-        asked = np.concatenate([x + i * edge for i, x in enumerate(wanted)]) if wanted else np.zeros(0, np.int64)
+        asked = np.sort(np.concatenate([np.full(1, -1), *(x + i * edge for i, x in enumerate(wanted))]))
         for keys, which, first, last in _suffix_runs(many, length):
-            some = np.flatnonzero(np.isin(first + which * edge, asked))
+            places = first + which * edge
+            some = np.flatnonzero(asked[np.searchsorted(asked, places, side="right") - 1] == places)
             keys, which, first, last = keys[some], which[some], first[some], last[some]
             pieces = [many[w][a : b + length] for w, a, b in zip(which.tolist(), first.tolist(), last.tolist(), strict=True)]
             open_ = _first_of_equal(pieces, ids[which].tolist())
