@@ -25,8 +25,10 @@ from tokenizers import Tokenizer
 from clickpulse.llm.common import given_id, id_or_least, partitions, per_batch, saved, texts
 from clickpulse.session import scratch_dir
 
-#: Words whose ids a Python worker remembers before it starts afresh.
+#: Words whose ids a Python worker remembers before it drops those not met lately.
 REMEMBERED = 1_000_000
+#: New words that are encoded as one text, with a mark between them.
+TOGETHER, BETWEEN = 100, ";"
 
 #: Marks that may follow a word. Those of the special tokens are left out.
 MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
@@ -53,6 +55,7 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.marks = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         upper, lower = self.tokenizer.encode_batch(["ABCDEFG HIJKLMN OPQRST UVWXYZ", "abcdefg hijklmn opqrst uvwxyz"], add_special_tokens=False)
         self.folds = upper.ids == lower.ids
@@ -60,11 +63,25 @@ class Encoder:
         stems, marks, whole = apart[:3], apart[3 : 3 + len(MARKS)], apart[3 + len(MARKS) :]
         self.parts = whole == [stem + mark for mark in marks for stem in stems]
         several = ["ab cd ab", "Ab, cd.  7\u00e9\n\n\tEf (gh) 7 8", " the end\r\nof the line "]
+        self.between = int(np.frombuffer(self._ids([BETWEEN])[0], "<u4")[0])
         self.by_word = self._ids(several) == [b"".join(self._ids(text.split())) for text in several]
 
     def _ids(self, words: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        """As ``_ids``, but many words at a time. Words that give other ids in company are encoded alone."""
+        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+        joined = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(w.decode() for w in group) for group in groups], add_special_tokens=False)
+        out: list[bytes] = []
+        for group, found in zip(groups, joined, strict=True):
+            ids = np.array(found.ids, "<u4")
+            cuts = [-1, *np.flatnonzero(ids == self.between).tolist(), len(ids)]
+            data = ids.tobytes()
+            whole = len(cuts) == len(group) + 1
+            out += [data[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:], strict=False)] if whole else self._ids([w.decode() for w in group])
+        return out
+
     def _learn(self, new: list[bytes]) -> None:
         """Remember the ids of new words. If the vocabulary parts words from the marks after them, each is encoded alone."""
         known, joined = self.known, []
@@ -77,7 +94,7 @@ class Encoder:
                 else:
                     whole.append(word)
             new = list({*whole, *chain.from_iterable(x[1:] for x in joined)}.difference(known))
-        known.update(zip(new, self._ids([w.decode() for w in new]), strict=True))
+        known.update(zip(new, self._ids_of_words(new), strict=True))
         known.update((word, known[stem] + known[marks]) for word, stem, marks in joined)
 
     def _words(self, text: bytes) -> list[bytes]:
@@ -97,10 +114,12 @@ class Encoder:
             words = [self._words(text) for text in many[i : i + 256]]
             distinct = set(chain.from_iterable(words))
             if new := list(distinct.difference(known)):
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(distinct)
-                self._learn(new)
+                if len(known) > REMEMBERED // 2:
+                    self.earlier, self.known = known, {}
+                    known, new = self.known, list(distinct)
+                met = [word for word in new if word in self.earlier]
+                known.update(zip(met, map(self.earlier.__getitem__, met), strict=True))
+                self._learn(list(distinct.difference(known)))
             out += [b"".join(map(known.__getitem__, text)) for text in words]
         return out
 
