@@ -122,7 +122,15 @@ def non_negative_mod(c: str | Column, buckets: int) -> Column:
 
 def nearest_centre(centres: Sequence[Sequence[int]], features: Sequence[str] = FEATURE_COLUMNS,
                    first: Column | None = None, last: Column | None = None) -> Column:
-    """Id of the centre at the least squared distance; a tie goes to the lowest id.
+    """Id of the centre at the least squared distance, as ``least_score`` finds it."""
+    if not centres:
+        return F.lit(None).cast("int")
+    return least_score(centres, features, first, last)["id"]
+
+
+def least_score(centres: Sequence[Sequence[int]], features: Sequence[str] = FEATURE_COLUMNS,
+                first: Column | None = None, last: Column | None = None) -> Column:
+    """``score`` (the least squared distance) and ``id`` of the nearest centre; a tie goes to the lowest id.
 
     ``centres`` are ``(id, coordinates...)``. They enter the plan as arrays, so
     the expression is as small for thousands of centres as for one. ``first``
@@ -132,8 +140,6 @@ def nearest_centre(centres: Sequence[Sequence[int]], features: Sequence[str] = F
     a double and so is their difference (below 2^33). Squares and their sum
     are taken in double precision, in feature order.
     """
-    if not centres:
-        return F.lit(None).cast("int")
     ids, *coords = zip(*centres)
     id_of = F.lit(np.array(ids, np.int32))
     places = [F.lit(np.array(c, np.float64)) for c in coords]
@@ -144,7 +150,7 @@ def nearest_centre(centres: Sequence[Sequence[int]], features: Sequence[str] = F
 
     begin = F.lit(0) if first is None else first
     end = F.lit(len(centres) - 1) if last is None else last
-    return F.array_min(F.transform(F.sequence(begin, end), scored))["id"]
+    return F.array_min(F.transform(F.sequence(begin, end), scored))
 
 
 def round_half_up(x: str | Column) -> Column:

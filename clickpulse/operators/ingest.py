@@ -38,6 +38,7 @@ from clickpulse.schemas import (
     METHOD_MAX_CHARS,
     RAW_CLICK_COLUMNS,
 )
+from clickpulse.session import scratch_dir
 
 REJECT_REASONS = [
     "null_field", "method_too_long", "unknown_dest", "unknown_referral",
@@ -99,41 +100,44 @@ def stored_keys(archive: DataFrame, clicks: DataFrame | None = None) -> DataFram
     return keys.dropDuplicates().withColumn("_stored", F.lit(True))
 
 
+def contested_keys(valid: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys of valid clicks that another click or a stored event has too: ``_stored``, and the row id of the click to keep.
+
+    The click to keep is the smallest by (dest id, method, size, referral id,
+    agent id, row id). It is a minimum, reduced inside every task before the
+    shuffle, so a click re-sent a great many times never lands whole in one task.
+    """
+    click = F.struct("dest_id", "method", "size", "referral_id", "agent_id", "_row_id").alias("_click")
+    rows = valid.select(*EVENT_KEY, click).unionByName(stored.select(*EVENT_KEY), allowMissingColumns=True)
+    found = rows.groupBy(*EVENT_KEY).agg(F.min("_click").alias("_first"), F.count("_click").alias("_n"),
+                                         (F.count(F.lit(1)) > F.count("_click")).alias("_stored"))
+    return (found.filter((F.col("_n") > 1) | (F.col("_n") > 0) & F.col("_stored"))
+            .select(*EVENT_KEY, "_stored", F.col("_first._row_id").alias("_kept_id")))
+
+
 def classify_clicks(raw: DataFrame, dests: DataFrame, agents: DataFrame,
                     stored: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Encode, check and label clicks; one output row per input row.
 
     Columns: the eight raw columns, the three ids, ``reason`` (NULL for a
-    kept click) and ``cluster`` (set for kept clicks only). ``stored`` is the
-    output of :func:`stored_keys`.
-
-    The one click kept per key is found without gathering a key's clicks in
-    one place: every click gets a row id as it is read, the winner of each
-    key is a minimum over (dest id, method, size, referral id, agent id, row
-    id) taken as an aggregation (reduced inside every task before the
-    shuffle), and the winners' row ids are joined back to the clicks by row
-    id. A click re-sent a great many times therefore never lands whole in one
-    task. Both sides of that join must see the same ids, so pass clicks that
-    were numbered and stored (``sources.tables.numbered_clicks``) unless
-    ``raw`` always reads its rows in the same order and the same splits.
+    kept click) and ``cluster`` (set for kept clicks only). ``stored`` has the
+    keys of stored events.
+
+    Few keys are contested, so those are found first, in a table of their own
+    whose size is then known. The clicks themselves are only looked up there:
+    they are read twice but not shuffled while that table is small. Both reads
+    must give a click the same ``_row_id`` (``sources.tables.identified``);
+    without that column, ``raw`` must always read its rows in the same order
+    and the same splits.
     """
     numbered = raw.select(*RAW_CLICK_COLUMNS, "_row_id") if "_row_id" in raw.columns else (
         raw.select(*RAW_CLICK_COLUMNS).withColumn("_row_id", F.monotonically_increasing_id()))
-    encoded = encode_clicks(numbered, dests, agents)
-    checked = (encoded.withColumn("_field_reason", _field_reason())
-               .join(stored, EVENT_KEY, "left"))
-    pre_reason = F.coalesce(
-        F.col("_field_reason"),
-        F.when(F.col("_stored"), F.lit("stored_key")),
-    )
-    candidates = checked.withColumn("_pre_reason", pre_reason)
-    best = F.min(F.struct("dest_id", "method", "size", "referral_id", "agent_id", "_row_id"))
-    winners = (candidates.filter(F.col("_pre_reason").isNull())
-               .groupBy(*EVENT_KEY).agg(best.alias("_best"))
-               .select(F.col("_best._row_id").alias("_row_id"), F.lit(True).alias("_win")))
-    joined = candidates.join(winners, "_row_id", "left")
-    reason = F.coalesce(F.col("_pre_reason"),
-                        F.when(F.col("_win").isNull(), F.lit("duplicate_key")))
+    checked = encode_clicks(numbered, dests, agents).withColumn("_field_reason", _field_reason())
+    path = scratch_dir(raw.sparkSession, "contested-keys")
+    contested_keys(checked.filter(F.col("_field_reason").isNull()), stored).write.parquet(path)
+    joined = checked.join(raw.sparkSession.read.parquet(path), EVENT_KEY, "left")
+    reason = F.coalesce(F.col("_field_reason"), F.when(F.col("_stored"), F.lit("stored_key")),
+                        F.when(F.col("_kept_id") != F.col("_row_id"), F.lit("duplicate_key")))
     result = joined.withColumn("reason", reason)
     label = F.when(F.col("reason").isNull(),
                    nearest_centre(centres, ["src", "dest_id", "referral_id", "agent_id"]))

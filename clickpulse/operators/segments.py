@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import (
+    least_score,
     nearest_centre,
     round_half_up,
 )
@@ -107,3 +108,28 @@ def segment_migration(events: DataFrame, centre_versions: DataFrame) -> DataFram
     for name, version in zip(("to_cluster", "from_cluster"), last + [None] * (2 - len(last)), strict=True):
         labelled = label_events(labelled, collect_centres(centre_versions.filter(F.col("version") == F.lit(version))), name)
     return labelled.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("events"))
+
+
+def evaluate_models(events: DataFrame, centre_versions: DataFrame) -> DataFrame:
+    """How well each model version fits the events: ``version``, ``centres``, ``used`` and ``cost``.
+
+    ``centres`` and ``used`` count the ids of the version, and those that some
+    event is nearest to; ``cost`` is the sum of the least scores. The centres of
+    all versions stand in one list, and each event is read once and searches
+    the part of every version. Costs are added up in each task before the shuffle.
+    """
+    rows = sorted(map(tuple, centre_versions.filter("id is not null").select("version", "id", *FEATURE_COLUMNS).distinct().collect()))
+    known = centre_versions.groupBy("version").agg(F.count_distinct("id").alias("centres"))
+    versions = sorted({row[0] for row in rows})
+    firsts = [next(i for i, row in enumerate(rows) if row[0] == v) for v in versions]
+    lasts = [*(i - 1 for i in firsts[1:]), len(rows) - 1]
+    parts = [F.struct(F.lit(v).cast("long").alias("version"), F.lit(a).alias("first"), F.lit(b).alias("last"))
+             for v, a, b in zip(versions, firsts, lasts, strict=True)]
+    if not parts:
+        return known.select("version", "centres", F.lit(0).cast("long").alias("used"), F.lit(0.0).alias("cost"))
+    scored = (events.select(*FEATURE_COLUMNS, F.inline(F.array(*parts)))
+              .select("version", least_score([row[1:] for row in rows], first=F.col("first"), last=F.col("last")).alias("nearest"))
+              .groupBy("version", "nearest.id").agg(F.sum("nearest.score").alias("cost")))
+    fits = scored.groupBy("version").agg(F.count("*").alias("used"), F.sum("cost").alias("cost"))
+    return known.join(fits, "version", "left").select(
+        "version", "centres", F.coalesce("used", F.lit(0)).alias("used"), F.coalesce("cost", F.lit(0.0)).alias("cost"))

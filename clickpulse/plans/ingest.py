@@ -10,8 +10,8 @@ from clickpulse.operators import ingest, rollups
 from clickpulse.operators.segments import collect_centres
 from clickpulse.plans import common
 from clickpulse.plans.dashboard import DEST_DICTIONARY_SQL
-from clickpulse.schemas import EVENT_KEY
-from clickpulse.session import path_exists, require_utc, scratch_dir
+from clickpulse.schemas import EVENT_COLUMNS, EVENT_KEY, EVENT_SCHEMA
+from clickpulse.session import require_utc, scratch_dir
 from clickpulse.sources import csv_lines, dictionaries, tables
 from clickpulse.sources.rollup_store import RollupStore
 
@@ -37,31 +37,35 @@ def dictionary_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                                            tables.read_agent_lines(spark, data_dir))
 
 
-def run_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> ingest.IngestResult:
+def run_ingest(spark: SparkSession, data_dir: str, output: str | None = None, run: str = "clicks") -> ingest.IngestResult:
     """Ingest all raw clicks of a data folder against its archive and live model.
 
-    Kept clicks are appended to ``output/events`` and the others, with the
-    reason, to ``output/quarantine``; both tables are returned as they are
-    then. Keys that are in ``output/events`` already count as stored, so a run
-    that is repeated, or that died between the two tables, adds no event twice.
-    Without ``output`` the tables are new ones in the scratch folder.
+    Kept clicks are added to ``output/events`` and the others, with the reason,
+    to ``output/quarantine``; both tables are returned as they are then. Each
+    has a folder per run, named ``run``. Repeating a run, also one that died
+    half way, replaces its rows, and a run with another name takes the keys of
+    all earlier ones as stored. Without ``output`` the tables are new ones in
+    the scratch folder.
     """
     require_utc(spark)
     output = output or scratch_dir(spark, "ingest")
+    raw = tables.identified(tables.read_click_log(spark, data_dir))
+    return _ingested(raw, common.dest_dictionary(spark, data_dir), common.agent_dictionary(spark, data_dir), data_dir, output, run)
+
+
+def _ingested(raw: DataFrame, dests: DataFrame, agents: DataFrame, data_dir: str, output: str, run: str) -> ingest.IngestResult:
+    spark = raw.sparkSession
     events, quarantine = f"{output}/events", f"{output}/quarantine"
-    raw = tables.numbered_clicks(tables.read_click_log(spark, data_dir), scratch_dir(spark, "clicks"))
-    stored = tables.read_event_archive(spark, data_dir).select(*EVENT_KEY)
-    if path_exists(spark, events):
-        stored = stored.unionByName(tables.read_events_table(spark, events).select(*EVENT_KEY))
+    stored = tables.read_event_archive(spark, data_dir).select(*EVENT_KEY).unionByName(
+        tables.read_events_table(spark, events, without_run=run).select(*EVENT_KEY))
     centres = collect_centres(common.live_model(spark, data_dir))
-    classified = ingest.classify_clicks(raw, common.dest_dictionary(spark, data_dir), common.agent_dictionary(spark, data_dir),
-                                        ingest.stored_keys(stored, raw), centres).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = ingest.classify_clicks(raw, dests, agents, ingest.stored_keys(stored, raw), centres).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ingest.rejected_clicks(classified).write.mode("append").parquet(quarantine)
-        tables.append_events(ingest.accepted_events(classified), events)
+        ingest.rejected_clicks(classified).write.mode("overwrite").parquet(f"{quarantine}/run={run}")
+        tables.store_events(ingest.accepted_events(classified), events, run)
     finally:
         classified.unpersist()
-    return ingest.IngestResult(tables.read_events_table(spark, events), spark.read.parquet(quarantine))
+    return ingest.IngestResult(tables.read_events_table(spark, events), spark.read.parquet(quarantine).drop("run"))
 
 
 def ingest_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -107,10 +111,21 @@ def normalize_times(spark: SparkSession, data_dir: str) -> DataFrame:
                          utc_day("ts").alias("day"))
 
 
-def append_encoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed export rows to append, one per key not yet stored."""
-    return ingest.append_encoded_events(common.parsed_lines(spark, data_dir),
-                                        tables.read_event_archive(spark, data_dir))
+def append_encoded_events(spark: SparkSession, data_dir: str, output: str | None = None, run: str = "lines") -> DataFrame:
+    """Exported events appended to ``output/events``, one for each key that is not stored yet; that run's rows are returned.
+
+    ``output/counts`` has how many rows each run appended and rejected.
+    Repeating a run replaces its rows in both.
+    """
+    output = output or scratch_dir(spark, "append")
+    lines = common.parsed_lines(spark, data_dir)
+    stored = tables.read_event_archive(spark, data_dir).select(*EVENT_KEY).unionByName(
+        tables.read_events_table(spark, f"{output}/events", without_run=run).select(*EVENT_KEY))
+    tables.store_events(ingest.append_encoded_events(lines, stored), f"{output}/events", run)
+    appended = spark.read.schema(EVENT_SCHEMA).parquet(f"{output}/events/run={run}").select(*EVENT_COLUMNS)
+    kept, total = appended.count(), lines.count()
+    spark.createDataFrame([(kept, total - kept)], "appended long, rejected long").coalesce(1).write.mode("overwrite").parquet(f"{output}/counts/run={run}")
+    return appended
 
 
 def merge_events_by_second(spark: SparkSession, data_dir: str) -> DataFrame:

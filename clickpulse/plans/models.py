@@ -33,6 +33,11 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_migration(common.events(spark, data_dir), tables.read_centre_versions(spark, data_dir))
 
 
+def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the centres of every model version fit the stored events, and how many are in use."""
+    return segments.evaluate_models(common.events(spark, data_dir), tables.read_centre_versions(spark, data_dir))
+
+
 def _store_from(spark: SparkSession, data_dir: str, job: str) -> ModelStore:
     require_utc(spark)
     store = ModelStore(spark, scratch_dir(spark, job))
@@ -150,3 +155,15 @@ SELECT CAST(f.id AS INTEGER) AS from_cluster, CAST(t.id AS INTEGER) AS to_cluste
 FROM scored f JOIN scored t ON f.event_no = t.event_no AND f.version < t.version
 WHERE f.pick = 1 AND t.pick = 1 GROUP BY 1, 2
 """
+
+EVALUATE_MODELS_SQL = f"""
+WITH events AS ({common.STORED_EVENTS_SQL}),
+numbered AS (SELECT *, row_number() OVER () AS event_no FROM events),
+scored AS (
+  SELECT m.version, m.id, {_SCORE} AS score, row_number() OVER (PARTITION BY m.version, e.event_no ORDER BY {_SCORE}, m.id) AS pick
+  FROM numbered e, centre_versions m
+),
+fits AS (SELECT version, count(DISTINCT id) AS used, sum(score) AS cost FROM scored WHERE pick = 1 GROUP BY version),
+known AS (SELECT version, count(DISTINCT id) AS centres FROM centre_versions GROUP BY version)
+SELECT version, centres, COALESCE(used, 0) AS used, COALESCE(cost, 0.0) AS cost FROM known LEFT JOIN fits USING (version)
+"""

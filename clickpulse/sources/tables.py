@@ -21,6 +21,7 @@ from clickpulse.schemas import (
     LINE_FILE_SCHEMA,
     RAW_CLICK_SCHEMA,
 )
+from clickpulse.session import path_exists
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -102,19 +103,21 @@ def read_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_events(read_event_archive(spark, data_dir))
 
 
-def numbered_clicks(raw: DataFrame, path: str) -> DataFrame:
-    """Clicks stored at ``path`` with a ``_row_id`` that stays theirs however often they are read."""
-    raw.withColumn("_row_id", F.monotonically_increasing_id()).write.parquet(path)
-    return raw.sparkSession.read.parquet(path)
+def identified(rows: DataFrame) -> DataFrame:
+    """Rows just read from files, with a ``_row_id`` that stays theirs however often they are read."""
+    return rows.withColumn("_row_id", F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
-def read_events_table(spark: SparkSession, path: str) -> DataFrame:
-    """The events that ``append_events`` stored at ``path``."""
-    return spark.read.schema(EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)
+def read_events_table(spark: SparkSession, path: str, without_run: str | None = None) -> DataFrame:
+    """The events that ``store_events`` stored at ``path``, those of one run left out if named."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    rows = spark.read.schema(T.StructType([*EVENT_SCHEMA.fields, T.StructField("run", T.StringType())])).parquet(path)
+    return (rows.filter(F.col("run") != without_run) if without_run else rows).select(*EVENT_COLUMNS)
 
 
-def append_events(events: DataFrame, path: str) -> None:
-    """Append checked events to the events table at ``path``, one folder per day.
+def store_events(events: DataFrame, path: str, run: str) -> None:
+    """Add the checked events of a run to the events table at ``path``, or replace them when the run is repeated.
 
     Day folders let time-bounded reads (windows, expiry, key checks for a
     batch) skip whole days; rows are sorted by time inside each file so row
@@ -123,4 +126,4 @@ def append_events(events: DataFrame, path: str) -> None:
     (events.select(*EVENT_COLUMNS)
      .withColumn("day", F.to_date("ts"))
      .sortWithinPartitions("day", "ts")
-     .write.mode("append").partitionBy("day").parquet(path))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{path}/run={run}"))

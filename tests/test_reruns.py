@@ -7,15 +7,33 @@ import uuid
 from clickpulse.plans import archive, common, ingest, store
 
 
-def test_ingest_again_stores_nothing_new(spark, odd_dir, tmp_path):
+def test_repeating_an_ingest_run_changes_nothing(spark, odd_dir, tmp_path):
     output = str(tmp_path / "store")
     first = ingest.run_ingest(spark, odd_dir, output)
-    kept, rejected = sorted(map(str, first.accepted.collect())), first.rejected.count()
+    kept, rejected = sorted(map(str, first.accepted.collect())), sorted(map(str, first.rejected.collect()))
     clicks = spark.read.parquet(f"{odd_dir}/click_log.parquet").count()
-    assert kept and len(kept) + rejected == clicks
+    assert kept and len(kept) + len(rejected) == clicks
     again = ingest.run_ingest(spark, odd_dir, output)
     assert sorted(map(str, again.accepted.collect())) == kept
-    assert again.rejected.count() == rejected + clicks
+    assert sorted(map(str, again.rejected.collect())) == rejected
+
+
+def test_another_run_stores_no_key_twice(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "store")
+    kept = ingest.run_ingest(spark, odd_dir, output).accepted.count()
+    again = ingest.run_ingest(spark, odd_dir, output, run="resent")
+    assert again.accepted.count() == kept
+    assert spark.read.parquet(f"{output}/quarantine/run=resent").count() == spark.read.parquet(f"{odd_dir}/click_log.parquet").count()
+
+
+def test_appended_lines_are_counted_and_appended_once(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "store")
+    kept = ingest.append_encoded_events(spark, odd_dir, output).count()
+    assert ingest.append_encoded_events(spark, odd_dir, output).count() == kept > 0
+    assert ingest.append_encoded_events(spark, odd_dir, output, run="again").count() == 0
+    lines = common.parsed_lines(spark, odd_dir).count()
+    counts = {r["run"]: (r["appended"], r["rejected"]) for r in spark.read.parquet(f"{output}/counts").collect()}
+    assert counts == {"lines": (kept, lines - kept), "again": (0, lines)}
 
 
 def test_second_harvest_is_empty(spark, odd_dir, tmp_path):
