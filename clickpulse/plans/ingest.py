@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import epoch_micros, utc_day
 from clickpulse.operators import ingest, rollups
 from clickpulse.operators.segments import collect_centres
 from clickpulse.plans import common
 from clickpulse.plans.dashboard import DEST_DICTIONARY_SQL
-from clickpulse.schemas import EVENT_COLUMNS, EVENT_KEY, EVENT_SCHEMA
-from clickpulse.session import require_utc, scratch_dir
+from clickpulse.schemas import AGENT_MAX_CHARS, EVENT_COLUMNS, EVENT_KEY, EVENT_SCHEMA, RAW_CLICK_COLUMNS, UNKNOWN_TEXT, URL_MAX_CHARS
+from clickpulse.session import path_exists, require_utc, scratch_dir
 from clickpulse.sources import csv_lines, dictionaries, tables
 from clickpulse.sources.rollup_store import RollupStore
 
@@ -65,7 +66,7 @@ def _ingested(raw: DataFrame, dests: DataFrame, agents: DataFrame, data_dir: str
         tables.store_events(ingest.accepted_events(classified), events, run)
     finally:
         classified.unpersist()
-    return ingest.IngestResult(tables.read_events_table(spark, events), spark.read.parquet(quarantine).drop("run"))
+    return ingest.IngestResult(tables.read_events_table(spark, events), tables.read_quarantine(spark, output).drop("run"))
 
 
 def ingest_clicks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,6 +79,45 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None
     return run_ingest(spark, data_dir, output).rejected
 
 
+def run_retry(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Give clicks in the quarantine at ``output`` another chance; returns the events that this stores.
+
+    Texts that made clicks fail as unknown become dictionary entries first, if
+    they fit. The grown dictionaries are stored, and the next retry starts from
+    them. Clicks that fail again stay in the quarantine, so a second retry
+    stores nothing. A retry that was stopped is done again under its number.
+    """
+    require_utc(spark)
+    number, dests, agents = 1, common.dest_dictionary(spark, data_dir), common.agent_dictionary(spark, data_dir)
+    while path_exists(spark, f"{output}/retries/retry={number}/_SUCCESS"):
+        dests, agents = (spark.read.parquet(f"{output}/{name}/retry={number}") for name in ("dests", "agents"))
+        number += 1
+    run = f"retry-{number}"
+    held = tables.read_quarantine(spark, output).filter(F.col("run") != run)
+    failed = held.filter(F.col("reason").isin(UNKNOWN_TEXT)).persist(StorageLevel.MEMORY_AND_DISK)
+    urls = failed.select(F.explode(F.array("dest", "referral")).alias("text"))
+    for name, dictionary, texts, lines, spare, limit in (
+            ("dests", dests, urls, tables.read_dest_lines(spark, data_dir), 2, URL_MAX_CHARS),
+            ("agents", agents, failed.select(F.col("agent").alias("text")), tables.read_agent_lines(spark, data_dir), 1, AGENT_MAX_CHARS)):
+        last = lines.agg(F.max("line_no")).first()[0]
+        grown = dictionaries.grow_dictionary(dictionary, texts, limit, (-1 if last is None else last) + spare)
+        dictionaries.write_dictionary(grown, f"{output}/{name}/retry={number}")
+    dests, agents = (spark.read.parquet(f"{output}/{name}/retry={number}") for name in ("dests", "agents"))
+    clicks = scratch_dir(spark, "retried-clicks")
+    failed.select(*RAW_CLICK_COLUMNS).write.parquet(clicks)
+    _ingested(tables.identified(spark.read.parquet(clicks)), dests, agents, data_dir, output, run)
+    held.select("run").distinct().coalesce(1).write.mode("overwrite").parquet(f"{output}/retries/retry={number}")
+    failed.unpersist()
+    return spark.read.schema(EVENT_SCHEMA).parquet(f"{output}/events/run={run}").select(*EVENT_COLUMNS)
+
+
+def retry_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Ingest all clicks, then those with unknown texts again, with larger dictionaries; the events of the second go."""
+    output = output or scratch_dir(spark, "retry")
+    run_ingest(spark, data_dir, output)
+    return run_retry(spark, data_dir, output)
+
+
 def ingest_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment answer per stored click, -1 without a model."""
     return ingest.ingest_decisions(run_ingest(spark, data_dir).accepted)
@@ -165,10 +205,12 @@ _SCORE = " + ".join(f"{_SQ.format(c=c)} * {_SQ.format(c=c)}"
 
 # Every raw click with its ids, first reject reason (NULL when kept) and,
 # for kept clicks, the id of the nearest centre of the live model.
-INGEST_CLASSIFIED_SQL = f"""
-WITH dests AS ({DEST_DICTIONARY_SQL}),
-agents AS ({AGENT_DICTIONARY_SQL}),
-keys AS (SELECT DISTINCT ts, key, src FROM event_archive),
+def _classified_sql(clicks: str = "click_log", dests: str = DEST_DICTIONARY_SQL, agents: str = AGENT_DICTIONARY_SQL,
+                    keys: str = "SELECT DISTINCT ts, key, src FROM event_archive") -> str:
+    return f"""
+WITH dests AS ({dests}),
+agents AS ({agents}),
+keys AS ({keys}),
 model AS (
   SELECT id, src, dest, referral, agent FROM centre_versions
   WHERE version = (SELECT max(version) FROM centre_versions WHERE promoted_at IS NOT NULL)
@@ -176,7 +218,7 @@ model AS (
 enc AS (
   SELECT c.src, c.dest, c.method, c.ts, c.key, c.size, c.referral, c.agent,
          d.id AS dest_id, r.id AS referral_id, a.id AS agent_id, k.ts IS NOT NULL AS stored
-  FROM click_log c
+  FROM {clicks} c
   LEFT JOIN dests d ON c.dest = d.url
   LEFT JOIN dests r ON c.referral = r.url
   LEFT JOIN agents a ON c.agent = a.name
@@ -218,6 +260,9 @@ labelled AS (
 )
 """
 
+
+INGEST_CLASSIFIED_SQL = _classified_sql()
+
 INGEST_CLICKS_SQL = INGEST_CLASSIFIED_SQL + "SELECT * FROM labelled"
 
 INGEST_REJECTS_SQL = INGEST_CLASSIFIED_SQL + """
@@ -300,3 +345,20 @@ both_sides AS (SELECT ts, src FROM stored UNION ALL SELECT ts, src FROM labelled
 SELECT date_trunc('second', ts) AS second_ts, src, count(*) AS count_values
 FROM both_sides GROUP BY 1, 2
 """
+
+_REJECTS = f"({INGEST_REJECTS_SQL})"
+_RETRIED = f"(SELECT * FROM {_REJECTS} WHERE reason IN ('unknown_dest', 'unknown_referral', 'unknown_agent'))"
+RETRY_REJECTS_SQL = _classified_sql(
+    clicks=_RETRIED,
+    dests=f"""
+SELECT id, url FROM ({DEST_DICTIONARY_SQL}) UNION ALL
+SELECT CAST((SELECT max(line_no) FROM dest_lines) + 1 + row_number() OVER (ORDER BY encode(url)) AS INTEGER), url
+FROM (SELECT dest AS url FROM {_RETRIED} UNION SELECT referral FROM {_RETRIED})
+WHERE length(url) <= 127 AND url NOT IN (SELECT url FROM ({DEST_DICTIONARY_SQL}))""",
+    agents=f"""
+SELECT id, name FROM ({AGENT_DICTIONARY_SQL}) UNION ALL
+SELECT CAST((SELECT max(line_no) FROM agent_lines) + row_number() OVER (ORDER BY encode(name)) AS INTEGER), name
+FROM (SELECT DISTINCT agent AS name FROM {_RETRIED})
+WHERE length(name) <= 142 AND name NOT IN (SELECT name FROM ({AGENT_DICTIONARY_SQL}))""",
+    keys=f"SELECT ts, key, src FROM event_archive UNION SELECT ts, key, src FROM ({INGEST_CLICKS_SQL})",
+) + "SELECT * FROM labelled"

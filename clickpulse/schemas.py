@@ -28,6 +28,9 @@ RAW_CLICK_SCHEMA = T.StructType(
 )
 RAW_CLICK_COLUMNS = [f.name for f in RAW_CLICK_SCHEMA.fields]
 
+# Reasons to reject a click that a larger dictionary can mend.
+UNKNOWN_TEXT = ["unknown_dest", "unknown_referral", "unknown_agent"]
+
 # Stored event: ids instead of strings, plus the segment label given at ingest.
 EVENT_SCHEMA = T.StructType(
     [

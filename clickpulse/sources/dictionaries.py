@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.ordering import with_position
 from clickpulse.schemas import AGENT_MAX_CHARS, URL_MAX_CHARS
 
 
@@ -57,6 +58,21 @@ def build_agent_dictionary(agent_lines: DataFrame) -> DataFrame:
     return entries.select(F.col("line_no").cast("int").alias("id"), F.col("line").alias("name"))
 
 
+def grow_dictionary(dictionary: DataFrame, texts: DataFrame, max_chars: int, first_id: int) -> DataFrame:
+    """The dictionary with an entry for each further ``text`` of at most ``max_chars`` characters.
+
+    Existing ids stay. New ones follow the code-point order of the texts
+    without gaps, from ``first_id`` or after the largest id in use.
+    """
+    name = dictionary.columns[1]
+    largest = dictionary.agg(F.max("id")).first()[0]
+    first_id = max(first_id, -1 if largest is None else largest + 1)
+    new = (texts.filter(F.char_length("text") <= max_chars).distinct()
+           .join(dictionary.select(F.col(name).alias("text")), "text", "left_anti"))
+    numbered = with_position(new, [F.asc("text")])
+    return dictionary.unionByName(numbered.select((F.col("pos") + first_id - 1).cast("int").alias("id"), F.col("text").alias(name)))
+
+
 def _line_rejects(lines: DataFrame, max_chars: int, file: str) -> DataFrame:
     first_no = F.min("line_no").over(Window.partitionBy("line"))
     reason = (F.when(F.char_length("line") > max_chars, F.lit("too_long"))

@@ -19,7 +19,9 @@ from clickpulse.schemas import (
     EVENT_COLUMNS,
     EVENT_SCHEMA,
     LINE_FILE_SCHEMA,
+    RAW_CLICK_COLUMNS,
     RAW_CLICK_SCHEMA,
+    UNKNOWN_TEXT,
 )
 from clickpulse.session import path_exists
 
@@ -127,3 +129,17 @@ def store_events(events: DataFrame, path: str, run: str) -> None:
      .withColumn("day", F.to_date("ts"))
      .sortWithinPartitions("day", "ts")
      .write.mode("overwrite").partitionBy("day").parquet(f"{path}/run={run}"))
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Rejected clicks of all ingest runs at ``output``, with ``reason`` and ``run``.
+
+    A retry takes over the clicks with unknown texts from the runs before it,
+    and those that fail again are in its own rows.
+    """
+    rows = spark.read.schema(T.StructType([*RAW_CLICK_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("run", T.StringType())])).parquet(f"{output}/quarantine")
+    if not path_exists(spark, f"{output}/retries"):
+        return rows
+    taken = spark.read.schema("run string").parquet(f"{output}/retries").select("run").distinct().withColumn("taken", F.lit(True))
+    return (rows.join(taken, "run", "left").filter(F.col("taken").isNull() | ~F.col("reason").isin(UNKNOWN_TEXT))
+            .select(*RAW_CLICK_COLUMNS, "reason", "run"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,17 @@ from clickpulse.functions.columns import time_span
 from clickpulse.plans import common
 from clickpulse.plans.ingest import INGEST_CLASSIFIED_SQL, INGEST_CLICKS_SQL, run_ingest
 from clickpulse.schemas import ARCHIVE_SCHEMA, EVENT_COLUMNS, RAW_CLICK_SCHEMA
-from clickpulse.session import require_utc, scratch_dir
+from clickpulse.session import path_exists, require_utc, scratch_dir
 from clickpulse.sources import tables
 from clickpulse.sources.model_store import ModelStore
 from clickpulse.streaming import ingest_stream, rollups_stream
+from clickpulse.streaming.feedback import FeedbackLoop
 from clickpulse.streaming.hot_table import Dashboard, HotTable
 from clickpulse.streaming.retrain import run_retrain_stream
 from clickpulse.streaming.runner import read_stream, stream_glob
 
+# When the segments of the bundled snapshot are trained anew.
+SNAPSHOT_RETRAINED_AT = datetime(2026, 3, 2, 10, 30, tzinfo=timezone.utc)
 # When the model of the bundled snapshot is withdrawn.
 SNAPSHOT_CLEARED_AT = datetime(2026, 3, 2, 10, 30, tzinfo=timezone.utc)
 
@@ -69,6 +73,47 @@ def stream_ingest_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_stream.read_ingested(spark, cfg.output).select(*EVENT_COLUMNS)
 
 
+def stream_ingest_replay(spark: SparkSession, data_dir: str, files: int = 3) -> DataFrame:
+    """A drill of recovery: the ingest stream fails in its second batch, half written, and is started again.
+
+    Clicks arrive in ``files`` files, one a batch. Returns where each click
+    ended, in the events or in the quarantine, as if nothing had happened.
+    """
+    require_utc(spark)
+    root = scratch_dir(spark, "stream-replay")
+    tables.read_click_log(spark, data_dir).repartition(files).write.parquet(f"{root}/clicks")
+    failed: list[int] = []
+
+    def fail_once(batch_id: int) -> None:
+        if batch_id == min(1, files - 1) and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped half way for the recovery drill")
+
+    cfg = _ingest_config(spark, data_dir, root, half_way=fail_once)
+    try:
+        for _ in range(2):
+            stream = read_stream(spark, f"{root}/clicks", RAW_CLICK_SCHEMA, max_files_per_trigger=1)
+            try:
+                ingest_stream.run_ingest_stream(stream, cfg, f"{root}/checkpoint")
+                break
+            except StreamingQueryException:
+                if not failed or path_exists(spark, f"{root}/checkpoint/commits/{failed[0]}"):
+                    raise
+    finally:
+        cfg.dests.unpersist()
+        cfg.agents.unpersist()
+    kept = ingest_stream.read_kept(spark, cfg.output).filter("_win").select(
+        F.lit("events").alias("output"), "src", F.col("raw_dest").alias("dest"), "method", "ts", "key", "size",
+        F.col("raw_referral").alias("referral"), F.col("raw_agent").alias("agent"), "cluster", F.lit(None).cast("string").alias("reason"))
+    rejected = ingest_stream.read_quarantine(spark, cfg.output).select(F.lit("quarantine").alias("output"), "*")
+    return kept.unionByName(rejected, allowMissingColumns=True)
+
+
+def closed_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest and archive clicks, retrain the segments on all history at half time, and label later clicks with them."""
+    return FeedbackLoop(spark, data_dir, scratch_dir(spark, "closed-loop"), SNAPSHOT_RETRAINED_AT).run()
+
+
 def ingest_and_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest as a stream and export every batch; the archive this job wrote."""
     cfg = _run_ingest(spark, data_dir, "ingest-archive", export_buckets=8)
@@ -175,6 +220,12 @@ def retrain_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_INGEST_CLICKS_SQL = INGEST_CLICKS_SQL
 
+STREAM_INGEST_REPLAY_SQL = INGEST_CLASSIFIED_SQL + """
+SELECT CASE WHEN reason IS NULL THEN 'events' ELSE 'quarantine' END AS output,
+       c.src, c.dest, c.method, c.ts, c.key, c.size, c.referral, c.agent, l.cluster, reason
+FROM classified c LEFT JOIN labelled l ON reason IS NULL AND l.ts = c.ts AND l.key = c.key AND l.src = c.src
+"""
+
 _SQ = "CAST(CAST(p.{c} AS BIGINT) - m.{c} AS DOUBLE)"
 _SCORE = " + ".join(f"{_SQ.format(c=c)} * {_SQ.format(c=c)}"
                     for c in ("src", "dest", "referral", "agent"))

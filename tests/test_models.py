@@ -119,3 +119,31 @@ def test_cleared_model_labels_nothing_until_the_next_promotion(spark):
     clicks = spark.createDataFrame([(1, 0, 0, 0, at(h)) for h in (7, 9, 11, 13)], "src int, dest int, referral int, agent int, ts timestamp")
     found = label_at_click_time(clicks, store.versions(), time_span(clicks)).orderBy("ts").select("model_version", "cluster").collect()
     assert list(map(tuple, found)) == [(None, None), (1, 3), (None, None), (version, 5)]
+
+
+def test_model_staged_before_a_clearing_can_go_live_after_it(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path / "models"))
+    staged = store.stage(spark.createDataFrame([(0, 5, 1, 1, 1)], "id int, src int, dest int, referral int, agent int"))
+    store.clear()
+    assert store.live_model().isEmpty()
+    number = store.promote(staged)
+    assert number > staged and [tuple(r) for r in store.live_model().collect()] == [(number, 0, 5, 1, 1, 1)]
+
+
+def test_live_table_is_retrained_as_it_grows_and_not_while_empty(spark, tmp_path):
+    from clickpulse.streaming.retrain import run_retrain_stream
+
+    live, store = str(tmp_path / "live"), ModelStore(spark, str(tmp_path / "models"))
+    schema = "src int, dest int, referral int, agent int"
+
+    def retrain() -> list[int]:
+        trigger = spark.readStream.schema(schema).parquet(live)
+        run_retrain_stream(spark, trigger, lambda: spark.read.schema(schema).parquet(live), store, str(tmp_path / "checkpoint"))
+        return sorted(r["src"] for r in store.live_model().collect())
+
+    spark.createDataFrame([], schema).coalesce(1).write.parquet(live)
+    assert retrain() == []
+    spark.createDataFrame([(10, 1, 1, 1)] * 3, schema).write.mode("append").parquet(live)
+    assert retrain() == [10]
+    spark.createDataFrame([(900, 1, 1, 1)], schema).write.mode("append").parquet(live)
+    assert retrain() == [10, 900]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from clickpulse.plans import archive, common, ingest, store
+from clickpulse.sources import tables
 
 
 def test_repeating_an_ingest_run_changes_nothing(spark, odd_dir, tmp_path):
@@ -26,6 +27,18 @@ def test_another_run_stores_no_key_twice(spark, odd_dir, tmp_path):
     assert spark.read.parquet(f"{output}/quarantine/run=resent").count() == spark.read.parquet(f"{odd_dir}/click_log.parquet").count()
 
 
+def test_a_second_retry_stores_nothing(spark, odd_dir, tmp_path):
+    output = str(tmp_path / "store")
+    clicks = spark.read.parquet(f"{odd_dir}/click_log.parquet").count()
+    first = ingest.retry_rejects(spark, odd_dir, output)
+    recovered, dests = first.count(), spark.read.parquet(f"{output}/dests/retry=1")
+    stored, left = tables.read_events_table(spark, f"{output}/events"), tables.read_quarantine(spark, output)
+    assert recovered > 0 and stored.count() + left.count() == clicks
+    assert ingest.run_retry(spark, odd_dir, output).count() == 0
+    assert tables.read_events_table(spark, f"{output}/events").count() + tables.read_quarantine(spark, output).count() == clicks
+    assert spark.read.parquet(f"{output}/dests/retry=2").exceptAll(dests).count() == 0
+
+
 def test_appended_lines_are_counted_and_appended_once(spark, odd_dir, tmp_path):
     output = str(tmp_path / "store")
     kept = ingest.append_encoded_events(spark, odd_dir, output).count()
