@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpulse.llm.common import given_id, id_or_least, per_batch, texts
+from clickpulse.llm.common import Slices, given_id, id_or_least, per_batch, texts
 from clickpulse.llm.tokens import read_vocabulary
 
 #: Words whose ids a Python worker remembers. Once there are more, it keeps the more frequent half.
@@ -43,24 +43,6 @@ def byte_letters() -> list[str]:
     return [letters[x] for x in range(0x100)]
 
 
-class Slices:
-    """Many short arrays in one."""
-
-    def __init__(self, values: np.ndarray, sizes: np.ndarray) -> None:
-        self.values, self.sizes = values, sizes.astype(np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-
-    def joined(self, which: np.ndarray) -> np.ndarray:
-        """The arrays with these numbers, one after the other."""
-        sizes = self.sizes[which]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.values[np.arange(total) + np.repeat(self.starts[which] - ends + sizes, sizes)]
-
-    def extended(self, other: Slices) -> Slices:
-        return Slices(np.concatenate([self.values, other.values]), np.concatenate([self.sizes, other.sizes]))
-
-
 class BytePairs:
     """Encodes and decodes with a byte-level BPE vocabulary in the JSON format of the tokenizers library."""
 

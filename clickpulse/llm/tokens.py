@@ -17,18 +17,21 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpulse.llm.common import given_id, id_or_least, partitions, per_batch, saved, texts
+from clickpulse.llm.common import Slices, given_id, id_or_least, partitions, per_batch, saved, texts
 from clickpulse.session import scratch_dir
 
 #: Words whose ids a Python worker remembers before it drops those not met lately.
 REMEMBERED = 1_000_000
-#: New words that are encoded as one text, with a mark between them.
-TOGETHER, BETWEEN = 100, ";"
+#: Texts that are split into words together.
+TEXTS = 1_000
+#: New words that are encoded as one text.
+TOGETHER = 1_000
 
 #: Marks that may follow a word. Those of the special tokens are left out.
 MARKS = "!\"#$%&()*+,-./:;=?@[]^_`{}~"
@@ -63,24 +66,33 @@ class Encoder:
         stems, marks, whole = apart[:3], apart[3 : 3 + len(MARKS)], apart[3 + len(MARKS) :]
         self.parts = whole == [stem + mark for mark in marks for stem in stems]
         several = ["ab cd ab", "Ab, cd.  7\u00e9\n\n\tEf (gh) 7 8", " the end\r\nof the line "]
-        self.between = int(np.frombuffer(self._ids([BETWEEN])[0], "<u4")[0])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(tokens.values()) + 1, bool) if suffix else None
+        if suffix:
+            self.last[[i for token, i in tokens.items() if token.endswith(suffix)]] = True
         self.by_word = self._ids(several) == [b"".join(self._ids(text.split())) for text in several]
 
     def _ids(self, words: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
-        """As ``_ids``, but many words at a time. Words that give other ids in company are encoded alone."""
-        groups = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
-        joined = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(w.decode() for w in group) for group in groups], add_special_tokens=False)
-        out: list[bytes] = []
-        for group, found in zip(groups, joined, strict=True):
-            ids = np.array(found.ids, "<u4")
-            cuts = [-1, *np.flatnonzero(ids == self.between).tolist(), len(ids)]
+        """As ``_ids``, but many words of letters at a time, if the vocabulary tells where a word ends."""
+        texts = [word.decode() for word in words]
+        if self.last is None:
+            return self._ids(texts)
+        plain = [text.isalpha() for text in texts]
+        letters = [text for text, yes in zip(texts, plain, strict=True) if yes]
+        groups = [letters[i : i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
+        found: list[bytes] = []
+        for group, joined in zip(groups, self.tokenizer.encode_batch_fast(list(map(" ".join, groups)), add_special_tokens=False), strict=True):
+            ids = np.array(joined.ids, "<u4")
+            cuts = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             data = ids.tobytes()
-            whole = len(cuts) == len(group) + 1
-            out += [data[4 * a + 4 : 4 * b] for a, b in zip(cuts, cuts[1:], strict=False)] if whole else self._ids([w.decode() for w in group])
-        return out
+            whole = len(cuts) == len(group) and cuts[-1] == len(data)  # each word is one piece
+            found += [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)] if whole else self._ids(group)
+        both = iter(found), iter(self._ids([text for text, yes in zip(texts, plain, strict=True) if not yes]))
+        return [next(both[not yes]) for yes in plain]
 
     def _learn(self, new: list[bytes]) -> None:
         """Remember the ids of new words. If the vocabulary parts words from the marks after them, each is encoded alone."""
@@ -97,30 +109,41 @@ class Encoder:
         known.update(zip(new, self._ids_of_words(new), strict=True))
         known.update((word, known[stem] + known[marks]) for word, stem, marks in joined)
 
-    def _words(self, text: bytes) -> list[bytes]:
-        """The words, in lower case if that gives the same ids, so that fewer have to be remembered."""
+    def _split(self, many: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """How many words each text has, which word each one is, and the distinct words.
+
+        They are in lower case if that gives the same ids, so that fewer have to be remembered.
+        """
+        found = pa.array(many, pa.large_binary())
         if self.folds:
-            lower = text.lower()
-            if not any(mark in lower for mark in self.marks):
-                return lower.split()
-        return text.split()
+            data = b"".join(many).lower()
+            if not any(mark in data for mark in self.marks):
+                found = pa.Array.from_buffers(pa.large_binary(), len(many), [None, found.buffers()[1], pa.py_buffer(data)])
+        parts = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(many), found.buffers()))
+        words = pc.list_flatten(parts)
+        real = pc.greater(pc.binary_length(words), 0)
+        counts = np.bincount(pc.list_parent_indices(parts).filter(real).to_numpy(), minlength=len(many))
+        coded = words.filter(real).dictionary_encode()
+        return counts, coded.indices.to_numpy(), coded.dictionary.cast(pa.large_binary()).to_pylist()
 
     def encode(self, many: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
             return [ids for i in range(0, len(many), 256) for ids in self._ids([text.decode() for text in many[i : i + 256]])]
-        out, known = [], self.known
-        for i in range(0, len(many), 256):
-            words = [self._words(text) for text in many[i : i + 256]]
-            distinct = set(chain.from_iterable(words))
-            if new := list(distinct.difference(known)):
-                if len(known) > REMEMBERED // 2:
-                    self.earlier, self.known = known, {}
-                    known, new = self.known, list(distinct)
+        out: list[bytes] = []
+        for i in range(0, len(many), TEXTS):
+            counts, which, words = self._split(many[i : i + TEXTS])
+            if new := [word for word in words if word not in self.known]:
+                if len(self.known) > REMEMBERED // 2:
+                    self.earlier, self.known, new = self.known, {}, words
                 met = [word for word in new if word in self.earlier]
-                known.update(zip(met, map(self.earlier.__getitem__, met), strict=True))
-                self._learn(list(distinct.difference(known)))
-            out += [b"".join(map(known.__getitem__, text)) for text in words]
+                self.known.update(zip(met, map(self.earlier.__getitem__, met), strict=True))
+                self._learn([word for word in new if word not in self.known])
+            found = list(map(self.known.__getitem__, words))
+            ids = Slices(np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4)
+            ends = np.append(0, np.cumsum(ids.sizes[which]))[np.append(0, np.cumsum(counts))] * 4
+            data = ids.joined(which).tobytes()
+            out += [data[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
         return out
 
 
