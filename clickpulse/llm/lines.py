@@ -181,7 +181,10 @@ def line_report(docs: DataFrame, min_documents: int = 5, min_characters: int = 4
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_characters: int = 40) -> DataFrame:
-    """The documents with the same columns, common lines cut from ``text``. A text that loses no line stays as it is."""
+    """The documents with the same columns, common lines cut from ``text``, and its new length in ``n_chars`` if there is one.
+
+    A text that loses no line stays as it is.
+    """
     found = without_common_lines(docs, add_documents(docs, None, min_documents, min_characters))
-    text = F.when(F.col("_n_dropped") > 0, F.col("_kept")).otherwise(F.col("text")).alias("text")
-    return found.select(*[text if c == "text" else c for c in docs.columns])
+    shorter = {"text": F.col("_kept"), "n_chars": F.char_length("_kept").cast("long")}
+    return found.select(*(F.when(F.col("_n_dropped") > 0, shorter[c]).otherwise(F.col(c)).alias(c) if c in shorter else c for c in docs.columns))

@@ -109,5 +109,6 @@ def _of_kind(kind: str):
 def secret_report(docs: DataFrame) -> DataFrame:
     """Per document the number of secrets of each kind, a digest of the spans without checksum, and all spans as text."""
     plain = F.filter("spans", lambda x: x["kind"] != "checked")
-    return find_secrets(docs).select("doc_id", *map(_of_kind, KINDS),
-                                     F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    base = [kind for kind in KINDS if kind != "checked"]
+    return find_secrets(docs).select("doc_id", *map(_of_kind, base), F.sha2(_listed(plain), 256).alias("base_sha256"),
+                                     _listed(F.col("spans")).alias("spans"), _of_kind("checked"))

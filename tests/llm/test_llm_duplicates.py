@@ -161,3 +161,11 @@ def test_empty_tables(spark):
     for report in (fingerprints.near_duplicates, passages.passage_report, suffixes.string_report, lines.line_report,
                    fingerprints.drop_near_duplicates, lines.drop_common_lines):
         assert report(docs).collect() == []
+
+
+def test_common_lines_leave_the_text_and_its_length(spark):
+    line = "a line of more than forty characters, made up for this test"
+    rows = [(i, f"start {i}\n{line}", "en", "s", 9000 + i) for i in range(5)] + [(9, "no common line", "en", "s", 77)]
+    found = lines.drop_common_lines(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"))
+    wanted = [(i, f"start {i}", "en", "s", 7) for i in range(4)] + rows[4:]
+    assert sorted(map(tuple, found.collect())) == wanted
