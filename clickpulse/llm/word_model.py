@@ -1,184 +1,309 @@
-"""Phrases of up to three words: how often they occur, and what those of a document weigh together.
-
-A word is known by a 64-bit hash, and a phrase by the hashes of its words in
-turn. Weights and documents meet in the task that a phrase's hash names, so
-neither has to fit into one process, however common a phrase is.
+"""A Kneser-Ney model of pairs of neighbouring words, and the scores that it gives to documents.
+
+A word is known by 40 bits of a hash, and a pair by a hash of both. Counts,
+weights and documents meet in the task that the hash of a pair names, many in
+one row. Weights of the most frequent words and pairs are applied where
+documents are read, so a word that all documents share sends nothing; nor does
+a pair that trusted text lacks, which a filter of fixed size tells. An overfull
+filter lets more pairs through and changes no result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import partitions
-from clickpulse.llm.repeats import by_bucket, joined, mixed, slice_hashes, to_buckets
+from clickpulse.llm.common import partitions, saved
+from clickpulse.llm.repeats import ODD, by_bucket, joined, mixed, slice_hashes, to_buckets
 
-PHRASE = 3
-#: Bytes of a word's hash.
-WIDTH = 8
 START, END = 1, 2
-#: Documents that are turned into arrays at once.
-DOCS = 2_000
+#: Bytes of text that are turned into arrays at once.
+PIECE = 8 << 20
+#: Words, and pairs, whose weights every task gets.
+FREQUENT = 1_000_000
+#: Words up to which their probabilities are sent to all tasks that weigh pairs; more are joined by a shuffle.
+WORDS = 4_000_000
+#: Bits of the filter of known pairs.
+BITS = 1 << 28
+
+#: Of each text: letters, odd words, characters and words.
+Spelling = Callable[[pa.Array, np.ndarray], np.ndarray]
+
+
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut where their texts reach ``PIECE`` bytes; a longer text is a piece of its own."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size) // PIECE, prepend=-1, append=-1))
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(a, b - a)
 
 
-def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
-    """For each word its text and its place among the distinct words; those words, and their hashes."""
+def split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word its text and its place among the distinct words, and those words."""
     parts = pc.utf8_split_whitespace(texts.cast(pa.large_string()))
     words, owners = pc.list_flatten(parts), pc.list_parent_indices(parts)
     real = pc.greater(pc.binary_length(words), 0)
     coded = words.filter(real).dictionary_encode()
-    distinct = coded.dictionary
-    ends = np.cumsum(pc.binary_length(distinct).to_numpy(zero_copy_only=False).astype(np.int64))
-    data = np.frombuffer("".join(distinct.to_pylist()).encode(), np.uint8)
-    hashes = slice_hashes(data, np.append(0, ends)[:-1].astype(np.int64), ends)
-    return owners.filter(real).to_numpy(zero_copy_only=False).astype(np.int64), coded.indices.to_numpy(zero_copy_only=False), distinct, hashes
-
-
-def _sequences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all words with marks around each text, the text of each, and its place there. Texts without words have none."""
-    owners, codes, _, hashes = _split(texts)
-    sizes = np.bincount(owners, minlength=len(texts))
-    used = np.flatnonzero(sizes)
-    long = sizes[used] + PHRASE
-    begin = np.cumsum(long) - long
-    owner = np.repeat(used, long)
-    place = np.arange(long.sum()) - np.repeat(begin, long)
-    data = np.full(len(owner), START, np.uint64)
-    data[(begin + long - 1)] = END
-    data[(place >= PHRASE - 1) & (place < np.repeat(long, long) - 1)] = hashes[codes]
-    return data, owner, place
+    return owners.filter(real).to_numpy(zero_copy_only=False).astype(np.int64), coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), DOCS):
-            yield batch.slice(first, DOCS)
+def word_ids(words: pa.Array) -> np.ndarray:
+    ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64))
+    data = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
+    return slice_hashes(data, np.append(0, ends)[:-1].astype(np.int64), ends) >> np.uint64(24)
 
 
-def distinct_words(docs: DataFrame) -> DataFrame:
-    """``gram`` (the hash, as bytes) and ``text`` of each word."""
+def _pairs(owners: np.ndarray, ids: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two words of each pair, marks around each text included, and its text. Texts without words have none."""
+    sizes = np.bincount(owners, minlength=texts)
+    used = np.flatnonzero(sizes)
+    long = sizes[used] + 1
+    owner, last = np.repeat(used, long), np.cumsum(long) - 1
+    word, before = np.full(len(owner), END, np.uint64), np.full(len(owner), START, np.uint64)
+    inner = np.ones(len(owner), bool)
+    inner[last] = False
+    word[inner] = ids
+    inner = np.ones(len(owner), bool)
+    inner[last - long + 1] = False
+    before[inner] = ids
+    return before, word, owner
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            _, _, words, hashes = _split(batch.column("text"))
-            yield pa.RecordBatch.from_pydict({"gram": _as_bytes(hashes[:, None]), "text": words.cast(pa.string())})
 
-    return docs.select("text").mapInArrow(find, "gram binary, text string").groupBy("gram").agg(F.min("text").alias("text"))
+def pair_hash(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(mixed(before + np.uint64(ODD)) + word)
 
 
-def sizes(docs: DataFrame) -> DataFrame:
-    """``row``, ``characters`` and ``words`` of each text. Rows with an equal ``row`` are added up."""
+def _short(numbers: np.ndarray, first: int) -> np.ndarray:
+    """Five bytes of each number."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8)[:, first : first + 5]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = pc.utf8_trim_whitespace(pc.fill_null(batch.column("text"), ""))
-            words = pc.if_else(pc.equal(text, ""), 0, pc.list_value_length(pc.utf8_split_whitespace(text)))
-            yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "characters": pc.utf8_length(text).cast(pa.int64()), "words": words.cast(pa.int64())})
 
-    found = docs.select("row", "text").mapInArrow(measure, "row long, characters long, words long")
-    return found.groupBy("row").agg(F.sum("characters").alias("characters"), F.sum("words").alias("words"))
+def _long(sent: np.ndarray, first: int) -> np.ndarray:
+    out = np.zeros((len(sent) // 5, 8), np.uint8)
+    out[:, first : first + 5] = sent.reshape(-1, 5)
+    return out.view("<u8").ravel()
 
 
-def _as_bytes(grams: np.ndarray) -> pa.Array:
-    """Each row of numbers as one value."""
-    fixed = pa.binary(WIDTH * grams.shape[1])
-    return pa.Array.from_buffers(fixed, len(grams), [None, pa.py_buffer(np.ascontiguousarray(grams))]).cast(pa.binary())
+COUNTS = "bucket int, before binary, word binary, n binary"
 
 
-def count_phrases(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often each phrase of three words occurs, marks at the ends of a text included."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``n``: how often each pair of neighbouring words occurs, marks at the ends of a text included."""
+    buckets = partitions(docs.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            data, _, place = _sequences(batch.column("text"))
-            at = np.flatnonzero(place >= PHRASE - 1)
-            _, first, n = np.unique(slice_hashes(data, at - PHRASE + 1, at + 1), return_index=True, return_counts=True)
-            grams = data[at[first][:, None] + np.arange(1 - PHRASE, 1)]
-            yield pa.RecordBatch.from_pydict({"gram": _as_bytes(grams), "n": n.astype(np.int64)})
+        for batch in pieces(batches):
+            owners, codes, words = split(batch.column("text"))
+            before, word, _ = _pairs(owners, word_ids(words)[codes], len(batch))
+            hashes, first, n = np.unique(pair_hash(before, word), return_index=True, return_counts=True)
+            to = (hashes % np.uint64(buckets)).astype(np.int64)
+            for bucket, part in by_bucket(to, before=_short(before[first], 0), word=_short(word[first], 0), n=n.astype("<i4")):
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32())} | {k: [v] for k, v in part.items()})
 
-    return docs.select("text").mapInArrow(count, "gram binary, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        before, word = (_long(joined(table, x, np.uint8), 0) for x in ("before", "word"))
+        _, first, which = np.unique(pair_hash(before, word), return_index=True, return_inverse=True)
+        n = np.bincount(which, joined(table, "n", "<i4")).astype(np.int64)
+        order = np.lexsort((word[first], before[first]))  # neighbours are alike and compress well
+        found = pa.table({"before": before[first][order].view(np.int64), "word": word[first][order].view(np.int64), "n": n[order]})
+        yield from found.to_batches(max_chunksize=100_000)
+
+    return to_buckets(docs.select("text").mapInArrow(count, COUNTS)).mapInArrow(add, "before long, word long, n long")
+
+
+def discounted(counts: DataFrame) -> tuple[Column, list[Column]]:
+    """The discount of a count, and those of the counts 1, 2 and 3 or more, from how many counts are 1 to 4."""
+    n1, n2, n3, n4 = (max(x, 1) for x in counts.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first())
+    y = n1 / (n1 + 2 * n2)
+    by_count = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    columns = [F.lit(d) for d in by_count]
+    return F.when(F.col("n") == 1, columns[0]).when(F.col("n") == 2, columns[1]).otherwise(columns[2]), columns
+
+
+class WordModel:
+    """An interpolated modified Kneser-Ney model of word pairs, as tables of weights.
+
+    The log-probability of a word after another is ``unseen``, plus the weight
+    of the pair, plus ``gain`` of the word and ``backoff`` of the one before.
+    What the tables lack adds nothing, so each can be looked up apart.
+    """
 
+    def __init__(self, docs: DataFrame) -> None:
+        self.pairs = saved(count_pairs(docs), "word-pairs", "zstd")
+        discount, _ = discounted(self.pairs)
+        histories = self.pairs.groupBy(F.col("before").alias("id")).agg(F.sum("n").alias("total"), F.sum(discount).alias("free"))
+        words = saved(self.pairs.groupBy(F.col("word").alias("id")).agg(F.count("*").alias("n")), "words", "zstd")
+        below, _ = discounted(words)
+        size, total, left = words.agg(F.count("*"), F.sum("n"), F.sum(below)).first()
+        rest = (left or 1.0) / (total or 1) / (size + 1)
+        self.unseen = float(np.log(rest))
+        p = (F.col("n") - below) / F.lit(total or 1) + F.lit(rest)
+        self.words = saved(
+            words.join(histories, "id", "full").select(
+                "id", F.coalesce("total", "n").alias("n"), p.cast("float").alias("p"), F.col("free").cast("float").alias("free"),
+                F.coalesce(F.log(p / F.lit(rest)), F.lit(0.0)).cast("float").alias("gain"),
+                F.coalesce(F.log(F.col("free") / F.col("total")), F.lit(0.0)).cast("float").alias("backoff")),
+            "words", "zstd")
+        self.near = F.broadcast if self.words.count() <= WORDS else lambda table: table
+        self.discount = discount
+
+    def weights(self, which: Column) -> DataFrame:
+        """``before``, ``word`` and ``weight`` of some pairs."""
+        before = self.near(self.words.where("free is not null").select(F.col("id").alias("before"), "free"))
+        word = self.near(self.words.where("p is not null").select(F.col("id").alias("word"), "p"))
+        weight = F.log1p((F.col("n") - self.discount) / (F.col("free") * F.col("p")))
+        return self.pairs.where(which).join(before, "before").join(word, "word").select("before", "word", weight.cast("float").alias("weight"))
+
+
+def _least_frequent(counts: DataFrame) -> int:
+    """The least ``n`` that at most ``FREQUENT`` rows reach."""
+    capped = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().toArrow().sort_by([("n", "descending")])
+    within = np.cumsum(capped["count"].to_numpy()) <= FREQUENT
+    return int(capped["n"].to_numpy()[within].min(initial=10_001))
+
+
+class Lookup:
+    """Values of 64-bit keys; others have zeros."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.values = np.append(keys[order], np.uint64(2**64 - 1)), np.append(values[order], np.float32(0))
+
+    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.keys[:-1], keys)
+        known = self.keys[at] == keys
+        return known, np.where(known, self.values[at], np.float32(0))
+
+
+def _filter(pairs: DataFrame, buckets: int) -> np.ndarray:
+    """Bits of the known pairs. Pairs are stored by bucket, so each task sends few parts of the filter."""
+    part = BITS // buckets // 8 * 8
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked: dict[int, np.ndarray] = {}
+        for batch in batches:
+            hashes = pair_hash(*(batch.column(x).to_numpy().view(np.uint64) for x in ("before", "word")))
+            to = (hashes % np.uint64(buckets)).astype(np.int64)
+            for bucket in np.unique(to).tolist():
+                bits = marked.setdefault(bucket, np.zeros(part, bool))
+                bits[hashes[to == bucket] // np.uint64(buckets) % np.uint64(part)] = True
+                if len(marked) > 8:
+                    oldest = next(iter(marked))
+                    yield pa.RecordBatch.from_pydict({"bucket": [oldest], "bits": [np.packbits(marked.pop(oldest)).tobytes()]})
+        for bucket, bits in marked.items():
+            yield pa.RecordBatch.from_pydict({"bucket": [bucket], "bits": [np.packbits(bits).tobytes()]})
 
-SENT = pa.schema([(name, pa.int32() if name == "bucket" else pa.binary()) for name in ("bucket", "hashes", "weights", "odd", "owners", "times", "rows")])
-SENT_COLUMNS = "bucket int, hashes binary, weights binary, odd binary, owners binary, times binary, rows binary"
-SUMS = "bucket int, rows binary, weights binary, odd binary"
+    out = np.zeros((buckets, part // 8), np.uint8)
+    for row in pairs.select("before", "word").mapInArrow(mark, "bucket long, bits binary").toLocalIterator():
+        out[row["bucket"]] |= np.frombuffer(row["bits"], np.uint8)
+    return out
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """The upper five bytes; the lower ones have named the task."""
-    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, 3:]
+SENT = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("hashes", "weights", "owners", "rows", "sums"))])
+SENT_COLUMNS = "bucket int, hashes binary, weights binary, owners binary, rows binary, sums binary"
+SUMS = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("sums", pa.binary())])
+VALUES = ("weight", "letters", "odd", "characters", "words")
 
 
-def _long(sent: bytes) -> np.ndarray:
-    out = np.zeros((len(sent) // 5, 8), np.uint8)
-    out[:, 3:] = np.frombuffer(sent, np.uint8).reshape(-1, 5)
-    return out.view("<u8").ravel()
+def _row(schema: pa.Schema, bucket: int, part: dict[str, bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({name: [bucket if name == "bucket" else part.get(name)] for name in schema.names}, schema=schema)
 
 
-def weigh(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """``row``, ``weight`` and ``odd``: sums over all phrases of one to three words in a document.
+def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> DataFrame:
+    """``row`` and, of each text, ``surprise`` (the negative log-likelihood), ``letters``, ``odd``, ``characters`` and ``words``.
 
-    ``weights`` has ``gram``, ``weight`` and ``odd``; rows with an equal ``gram``
-    are added up, and a phrase without one weighs nothing.
+    ``spelling`` gives two values to each distinct word, which are added up as
+    ``letters`` and ``odd``. Rows with an equal ``row`` are added up.
     """
-    buckets = partitions(docs.sparkSession)
-
-    def row(bucket: int, part: dict[str, bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({name: [bucket if name == "bucket" else part.get(name)] for name in SENT.names}, schema=SENT)
+    spark, unseen = docs.sparkSession, model.unseen
+    buckets = partitions(spark)
+    word_limit, pair_limit = _least_frequent(model.words), _least_frequent(model.pairs)
+    single = (F.col("gain") + F.col("backoff")).alias("weight")
+    marks = {r["id"]: r for r in model.words.where(F.col("id").isin(START, END)).collect()}
+    around = (marks[START]["backoff"] + marks[END]["gain"]) if len(marks) == 2 else 0.0
+    own = model.words.where(F.col("n") >= word_limit).select("id", single).toArrow()
+    words = Lookup(own["id"].to_numpy().view(np.uint64), own["weight"].to_numpy())
+    own = model.weights(F.col("n") >= pair_limit).toArrow()
+    pairs = Lookup(pair_hash(*(own[x].to_numpy().view(np.uint64) for x in ("before", "word"))), own["weight"].to_numpy())
+    rare = F.col("n") < pair_limit
+    shared = spark.sparkContext.broadcast((words, pairs, _filter(model.pairs.where(rare), buckets)))
+
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(buckets)).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, values = batch.column("gram"), [batch.column(x).to_numpy(zero_copy_only=False).astype(np.float32) for x in ("weight", "odd")]
-            sizes = pc.binary_length(grams).to_numpy(zero_copy_only=False).astype(np.int64) // WIDTH
-            ends = np.cumsum(sizes)
-            hashes = slice_hashes(np.frombuffer(b"".join(grams.to_pylist()), "<u8"), ends - sizes, ends)
-            for bucket, part in by_bucket((hashes % np.uint64(buckets)).astype(np.int64), hashes=_short(hashes), weights=values[0], odd=values[1]):
-                yield row(bucket, part)
+            hashes = pair_hash(*(batch.column(x).to_numpy().view(np.uint64) for x in ("before", "word")))
+            for bucket, part in by_bucket(bucket_of(hashes), hashes=_short(hashes, 3), weights=batch.column("weight").to_numpy()):
+                yield _row(SENT, bucket, part)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            data, owner, place = _sequences(batch.column("text"))
-            found = []
-            for size in range(1, PHRASE + 1):  # the first mark is no history of its own
-                at = np.flatnonzero(place >= max(size - 1, PHRASE - 2))
-                hashes, owners = slice_hashes(data, at - size + 1, at + 1), owner[at]
-                _, first, times = np.unique(mixed(hashes + owners.astype(np.uint64)), return_index=True, return_counts=True)
-                order = np.argsort(first)
-                found.append((hashes[first[order]], owners[first[order]].astype(np.uint16), times[order].astype(np.int32)))
-            hashes, owners, times = map(np.concatenate, zip(*found, strict=True))
-            rows = batch.column("row").to_numpy().astype("<i8").tobytes()
-            for bucket, part in by_bucket((hashes % np.uint64(buckets)).astype(np.int64), hashes=_short(hashes), owners=owners, times=times):
-                yield row(bucket, part | {"rows": rows})
+        words, pairs, known = shared.value
+        part = known.shape[1] * 8
+        for batch in pieces(batches):
+            texts, size = batch.column("text"), len(batch)
+            owners, codes, distinct = split(texts)
+            ids = word_ids(distinct)
+            found, weight = words(ids)
+            before, word, owner = _pairs(owners, ids[codes], size)
+            hashes = pair_hash(before, word)
+            common, more = pairs(hashes)
+            n = np.bincount(owners, minlength=size)
+            total = np.bincount(owners, weight[codes], size) + np.bincount(owner, more, size) + np.where(n > 0, (n + 1) * unseen + around, 0)
+            spelled = [np.bincount(owners, x[codes], size) for x in spelling(distinct)]
+            length = pc.fill_null(pc.utf8_length(pc.utf8_trim_whitespace(texts)), 0).to_numpy(zero_copy_only=False)
+            sums = np.stack([total, *spelled, length, n], axis=1).astype("<f8")
+            rows = batch.column("row").to_numpy().astype("<i8")
+            for bucket, sent in by_bucket(bucket_of(mixed(rows.view(np.uint64))), rows=rows, sums=sums):
+                yield _row(SENT, bucket, sent)
+            place = (hashes // np.uint64(buckets) % np.uint64(part)).astype(np.int64)
+            maybe = ~common & ((known[bucket_of(hashes), place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
+            hashes = np.concatenate([hashes[maybe], pair_hash(np.zeros(1, np.uint64), ids)[codes[~found[codes]]]])
+            owner = np.concatenate([owner[maybe], owners[~found[codes]]])
+            order = np.argsort(owner, kind="stable")
+            hashes, owner = hashes[order], owner[order]
+            for bucket, sent in by_bucket(bucket_of(hashes), hashes=_short(hashes, 3), owners=owner.astype("<u2")):
+                some = np.bincount(np.frombuffer(sent["owners"], "<u2"), minlength=size)
+                yield _row(SENT, bucket, sent | {"owners": some[some > 0].astype("<u4").tobytes(), "rows": rows[some > 0].tobytes()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=SENT)
-        asked = pc.is_valid(table["rows"])
-        model, docs_ = table.filter(pc.invert(asked)), table.filter(asked)
-        known, which = np.unique(_long(b"".join(model["hashes"].to_pylist())), return_inverse=True)
-        values = [np.bincount(which, joined(model, x, "<f4"), len(known)) for x in ("weights", "odd")]
-        for one in docs_.to_batches(max_chunksize=1) if len(known) else []:
-            hashes, owners, times, rows = (one.column(x)[0].as_py() for x in ("hashes", "owners", "times", "rows"))
-            hashes, owners, times, rows = _long(hashes), np.frombuffer(owners, "<u2"), np.frombuffer(times, "<i4"), np.frombuffer(rows, "<i8")
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hit = known[at] == hashes
-            at, owners, times = at[hit], owners[hit], times[hit]
-            sums = [np.bincount(owners, x[at] * times, len(rows)) for x in values]
-            for bucket, part in by_bucket((mixed(rows.view(np.uint64)) % np.uint64(buckets)).astype(np.int64), rows=rows, weights=sums[0], odd=sums[1]):
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32())} | {k: [v] for k, v in part.items()})
+        given, asked = table.filter(pc.is_valid(table["weights"])), table.filter(pc.is_valid(table["owners"]))
+        for one in table.filter(pc.is_valid(table["sums"])).to_pylist():
+            yield _row(SUMS, one["bucket"], one)
+        weight = Lookup(_long(joined(given, "hashes", np.uint8), 3), joined(given, "weights", "<f4"))
+        for one in asked.to_batches(max_chunksize=1):
+            hashes, owners, rows = (np.frombuffer(one.column(x)[0].as_py(), kind) for x, kind in (("hashes", np.uint8), ("owners", "<u4"), ("rows", "<i8")))
+            sums = np.bincount(np.repeat(np.arange(len(rows)), owners), weight(_long(hashes, 3))[1], len(rows))
+            rows, sums = rows[sums != 0], sums[sums != 0]
+            for bucket, part in by_bucket(bucket_of(mixed(rows.view(np.uint64))), rows=rows, sums=sums.astype("<f4")):
+                yield _row(SUMS, bucket, part)
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, sums = np.zeros(0, "<i8"), np.zeros((2, 0))
+        whole, some = [], []
         for batch in batches:
-            part = pa.Table.from_batches([batch])
-            rows, which = np.unique(np.concatenate([rows, joined(part, "rows", "<i8")]), return_inverse=True)
-            more = (joined(part, name, "<f8") for name in ("weights", "odd"))
-            sums = np.stack([np.bincount(which, np.concatenate([old, new]), len(rows)) for old, new in zip(sums, more, strict=True)])
-        yield pa.RecordBatch.from_pydict({"row": rows, "weight": sums[0], "odd": sums[1]})
-
-    sent = weights.select("gram", "weight", "odd").mapInArrow(deal, SENT_COLUMNS).unionByName(docs.select("row", "text").mapInArrow(ask, SENT_COLUMNS))
-    return to_buckets(to_buckets(sent).mapInArrow(add, SUMS)).mapInArrow(total, "row long, weight double, odd double")
+            for rows, sums in zip(batch.column("rows").to_pylist(), batch.column("sums").to_pylist(), strict=True):
+                (some if len(sums) < len(rows) else whole).append((np.frombuffer(rows, "<i8"), sums))
+        if not whole:
+            return
+        rows, which = np.unique(np.concatenate([r for r, _ in whole]), return_inverse=True)
+        values = np.concatenate([np.frombuffer(s, "<f8").reshape(-1, len(VALUES)) for _, s in whole])
+        sums = np.stack([np.bincount(which, x, len(rows)) for x in values.T])
+        for own, more in some:
+            np.add.at(sums[0], np.searchsorted(rows, own), np.frombuffer(more, "<f4"))
+        yield pa.RecordBatch.from_pydict({"row": rows} | dict(zip(VALUES, sums, strict=True)))
+
+    singles = model.words.where(F.col("n") < word_limit).select(F.lit(0).cast("long").alias("before"), F.col("id").alias("word"), single)
+    sent = model.weights(rare).unionByName(singles).mapInArrow(deal, SENT_COLUMNS).unionByName(docs.select("row", "text").mapInArrow(ask, SENT_COLUMNS))
+    sums = to_buckets(to_buckets(sent).mapInArrow(add, "bucket int, rows binary, sums binary"))
+    scores = sums.mapInArrow(total, ", ".join(["row long", *(f"{x} double" for x in VALUES)]))
+    return scores.withColumn("surprise", -F.col("weight")).drop("weight")
