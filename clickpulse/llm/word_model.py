@@ -23,13 +23,13 @@ from clickpulse.llm.repeats import ODD, by_bucket, joined, mixed, slice_hashes,
 
 START, END = 1, 2
 #: Bytes of text that are turned into arrays at once.
-PIECE = 8 << 20
+PIECE = 2 << 20
 #: Words, and pairs, whose weights every task gets.
-FREQUENT = 1_000_000
+FREQUENT = 500_000
 #: Words up to which their probabilities are sent to all tasks that weigh pairs; more are joined by a shuffle.
 WORDS = 4_000_000
 #: Bits of the filter of known pairs.
-BITS = 1 << 28
+BITS = 1 << 27
 
 #: Of each text: letters, odd words, characters and words.
 Spelling = Callable[[pa.Array, np.ndarray], np.ndarray]
@@ -196,7 +196,7 @@ def _filter(pairs: DataFrame, buckets: int) -> np.ndarray:
             for bucket in np.unique(to).tolist():
                 bits = marked.setdefault(bucket, np.zeros(part, bool))
                 bits[hashes[to == bucket] // np.uint64(buckets) % np.uint64(part)] = True
-                if len(marked) > 8:
+                if len(marked) > 2:
                     oldest = next(iter(marked))
                     yield pa.RecordBatch.from_pydict({"bucket": [oldest], "bits": [np.packbits(marked.pop(oldest)).tobytes()]})
         for bucket, bits in marked.items():
