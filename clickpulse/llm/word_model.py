@@ -208,13 +208,14 @@ def _filter(pairs: DataFrame, buckets: int) -> np.ndarray:
     return out
 
 
-SENT = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("hashes", "weights", "owners", "rows", "sums"))])
-SENT_COLUMNS = "bucket int, hashes binary, weights binary, owners binary, rows binary, sums binary"
+#: ``home`` is the task that adds up all that is found for one piece of documents.
+SENT = pa.schema([("bucket", pa.int32()), ("home", pa.int32()), *((name, pa.binary()) for name in ("hashes", "weights", "owners", "rows", "sums"))])
+SENT_COLUMNS = "bucket int, home int, hashes binary, weights binary, owners binary, rows binary, sums binary"
 SUMS = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("sums", pa.binary())])
 VALUES = ("weight", "letters", "odd", "characters", "words")
 
 
-def _row(schema: pa.Schema, bucket: int, part: dict[str, bytes]) -> pa.RecordBatch:
+def _row(schema: pa.Schema, bucket: int, part: dict[str, bytes | int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: [bucket if name == "bucket" else part.get(name)] for name in schema.names}, schema=schema)
 
 
@@ -263,8 +264,8 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
             length = pc.fill_null(pc.utf8_length(pc.utf8_trim_whitespace(texts)), 0).to_numpy(zero_copy_only=False)
             sums = np.stack([total, *spelled, length, n], axis=1).astype("<f8")
             rows = batch.column("row").to_numpy().astype("<i8")
-            for bucket, sent in by_bucket(bucket_of(mixed(rows.view(np.uint64))), rows=rows, sums=sums):
-                yield _row(SENT, bucket, sent)
+            home = int(bucket_of(mixed(rows[:1].view(np.uint64)))[0])
+            yield _row(SENT, home, {"home": home, "rows": rows.tobytes(), "sums": sums.tobytes()})
             place = (hashes // np.uint64(buckets) % np.uint64(part)).astype(np.int64)
             maybe = ~common & ((known[bucket_of(hashes), place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
             hashes = np.concatenate([hashes[maybe], pair_hash(np.zeros(1, np.uint64), ids)[codes[~found[codes]]]])
@@ -273,7 +274,7 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
             hashes, owner = hashes[order], owner[order]
             for bucket, sent in by_bucket(bucket_of(hashes), hashes=_short(hashes, 3), owners=owner.astype("<u2")):
                 some = np.bincount(np.frombuffer(sent["owners"], "<u2"), minlength=size)
-                yield _row(SENT, bucket, sent | {"owners": some[some > 0].astype("<u4").tobytes(), "rows": rows[some > 0].tobytes()})
+                yield _row(SENT, bucket, sent | {"home": home, "owners": some[some > 0].astype("<u4").tobytes(), "rows": rows[some > 0].tobytes()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=SENT)
@@ -284,9 +285,8 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
         for one in asked.to_batches(max_chunksize=1):
             hashes, owners, rows = (np.frombuffer(one.column(x)[0].as_py(), kind) for x, kind in (("hashes", np.uint8), ("owners", "<u4"), ("rows", "<i8")))
             sums = np.bincount(np.repeat(np.arange(len(rows)), owners), weight(_long(hashes, 3))[1], len(rows))
-            rows, sums = rows[sums != 0], sums[sums != 0]
-            for bucket, part in by_bucket(bucket_of(mixed(rows.view(np.uint64))), rows=rows, sums=sums.astype("<f4")):
-                yield _row(SUMS, bucket, part)
+            if (some := sums != 0).any():
+                yield _row(SUMS, one.column("home")[0].as_py(), {"rows": rows[some].tobytes(), "sums": sums[some].astype("<f4").tobytes()})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole, some = [], []
@@ -306,4 +306,4 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
     sent = model.weights(rare).unionByName(singles).mapInArrow(deal, SENT_COLUMNS).unionByName(docs.select("row", "text").mapInArrow(ask, SENT_COLUMNS))
     sums = to_buckets(to_buckets(sent).mapInArrow(add, "bucket int, rows binary, sums binary"))
     scores = sums.mapInArrow(total, ", ".join(["row long", *(f"{x} double" for x in VALUES)]))
-    return scores.withColumn("surprise", -F.col("weight")).drop("weight")
+    return scores.groupBy("row").agg((-F.sum("weight")).alias("surprise"), *(F.sum(x).alias(x) for x in VALUES[1:]))
