@@ -147,3 +147,13 @@ def test_live_table_is_retrained_as_it_grows_and_not_while_empty(spark, tmp_path
     assert retrain() == [10]
     spark.createDataFrame([(900, 1, 1, 1)], schema).write.mode("append").parquet(live)
     assert retrain() == [10, 900]
+
+
+def test_events_are_compared_with_all_versions_without_copies_of_them(spark, capsys):
+    events = spark.createDataFrame([(0, 0, 0, 0), (9, 0, 0, 0), (9, 0, 0, 0), (5, 0, 0, 0)], "src int, dest int, referral int, agent int")
+    versions = spark.createDataFrame([(1, 3, 0, 0, 0, 0), (1, 7, 10, 0, 0, 0), (1, 7, 10, 0, 0, 0), (2, 1, 5, 0, 0, 0), (2, 4, 99, 0, 0, 0)],
+                                     "version long, id int, src int, dest int, referral int, agent int")
+    found = segments.evaluate_models(events, versions)
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2, 27.0), (2, 2, 1, 57.0)]
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
