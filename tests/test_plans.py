@@ -1,4 +1,4 @@
-"""Physical plans: pushdown, pruning, broadcast lookups and no Python UDFs."""
+"""Physical plans: pushdown, pruning, broadcast lookups, and no Python UDFs but the search for the nearest centre."""
 
 from __future__ import annotations
 
@@ -46,3 +46,10 @@ def test_no_python_udfs(spark, sf_dir):
                store.retain_newest(spark, sf_dir), ingest_plans.parse_event_lines(spark, sf_dir)):
         text = plan(df)
         assert "PythonUDF" not in text and "EvalPython" not in text
+
+
+def test_clicks_are_compared_with_centres_in_batches(spark):
+    clicks = spark.createDataFrame([(5, 0, 0, 0), (6, 0, 0, 0), (None, 0, 0, 0)], "src int, dest int, referral int, agent int")
+    labelled = segments.label_events(clicks, [(9, 7, 0, 0, 0), (4, 3, 0, 0, 0)])
+    assert [r["cluster"] for r in labelled.collect()] == [4, 9, 4]
+    assert "ArrowEvalPython" in plan(labelled) and "lambda" not in plan(labelled)
