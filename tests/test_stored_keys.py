@@ -8,9 +8,11 @@ import time
 
 import pytest
 
+from clickpulse import session
 from clickpulse.functions.columns import nearest_centre, time_span
 from clickpulse.operators import ingest, segments
 from clickpulse.operators.explore import register_events
+from clickpulse.plans import ingest as ingest_plans
 from clickpulse.sources import tables
 from clickpulse.sources.model_store import ModelStore
 from clickpulse.streaming.ingest_stream import label_at_click_time
@@ -76,3 +78,12 @@ def test_version_numbers_do_not_come_back(spark, tmp_path):
     assert store.next_version() == 1
     store.promote(4)
     assert store.next_version() == 5
+
+
+def test_tasks_of_an_append_take_few_rows_each(spark, odd_dir, monkeypatch):
+    name = "spark.sql.shuffle.partitions"
+    given, expected = spark.conf.get(name), ingest_plans.append_encoded_events(spark, odd_dir)
+    monkeypatch.setattr(session, "ROWS_A_TASK", 50)
+    found = ingest_plans.append_encoded_events(spark, odd_dir)
+    assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
+    assert len(found.inputFiles()) > int(given) == int(spark.conf.get(name))
