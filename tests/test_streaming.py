@@ -18,7 +18,7 @@ from clickpulse.plans import common
 from clickpulse.plans import ingest as ingest_plans
 from clickpulse.schemas import EVENT_COLUMNS, RAW_CLICK_SCHEMA
 from clickpulse.sources import tables
-from clickpulse.streaming import ingest_stream, rollups_stream
+from clickpulse.streaming import ingest_stream, jobs, rollups_stream
 from clickpulse.streaming.runner import read_stream
 
 
@@ -163,3 +163,16 @@ def test_dashboard_over_batches_counts_each_kept_click_once(spark, sf_dir, scrat
                           rollups.events_by_cluster(everything), dests, now, 60, 10)
     assert _sorted_rows(board.panels()) == _sorted_rows(want)
     assert _sorted_rows(board.by_source.read()) == _sorted_rows(rollups.events_by_second(everything))
+
+
+def test_all_cores_share_each_batch_of_the_recovery_drill(spark, odd_dir, monkeypatch):
+    files = []
+
+    def read(*args, **options):
+        files.append(options["max_files_per_trigger"])
+        return read_stream(*args, **options)
+
+    monkeypatch.setattr(jobs, "read_stream", read)
+    found = jobs.stream_ingest_replay(spark, odd_dir)
+    assert found.count() == tables.read_click_log(spark, odd_dir).count()
+    assert len(files) == 2 and min(files) >= spark.sparkContext.defaultParallelism
