@@ -25,8 +25,6 @@ from clickpulse.llm.word_model import WordModel, discounted, pieces, score_docum
 #: Characters in the longest sequences of the spelling model.
 ORDER = 5
 START, END = "\x02", "\x03"
-#: Sequences of characters that are sent to all tasks. If there are more, shorter ones are counted.
-SEQUENCES = 4_000_000
 #: Characters of average text that are added to each document, so that short texts aren't judged by a few letters.
 PRIOR = 200
 #: Share of trusted documents of a language that a document must not lie beyond.
@@ -101,10 +99,13 @@ class Predictor:
     """A shard of the model, held in sorted arrays."""
 
     def __init__(self, rows: pa.Table) -> None:
-        text, sizes = "".join(rows["gram"].to_pylist()), rows["gram"].to_numpy(zero_copy_only=False)
-        sizes = np.fromiter(map(len, sizes), np.int64, len(sizes))
-        ends = np.cumsum(sizes)
-        keys = slice_hashes(characters(text), ends - sizes, ends)
+        found = []
+        for batch in rows.select(["gram"]).to_batches(max_chunksize=100_000):  # few strings at a time
+            grams = batch.column("gram").to_pylist()
+            sizes = np.fromiter(map(len, grams), np.int64, len(grams))
+            ends = np.cumsum(sizes)
+            found.append((slice_hashes(characters("".join(grams)), ends - sizes, ends), sizes))
+        keys, sizes = map(np.concatenate, zip(*found, strict=True))
         self.empty = {"logp": 0.0, "backoff": 0.0}
         self.tables = {}
         for name in self.empty:
@@ -138,19 +139,21 @@ class Predictor:
 
 
 class Speller:
-    """How badly the characters of words are predicted, and which words are spelled oddly."""
+    """How badly the characters of words are predicted, and which words are spelled oddly.
+
+    Every task gets the whole model: 24 bytes at most for each distinct sequence
+    in trusted text. Its sequences are equally long however much text there is.
+    """
 
     def __init__(self, trusted: DataFrame, held_out: DataFrame) -> None:
-        self.order = ORDER
-        while (model := saved(train(trusted, self.order), "language-model")).count() > SEQUENCES and self.order > 2:
-            self.order -= 1
+        model = train(trusted, ORDER).select("gram", F.col("logp").cast("float"), F.col("backoff").cast("float"))
         self.predictor, self.limit = Predictor(model.toArrow()), float("inf")
         self.limit = self._limit(held_out)
 
     def surprise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Of each word, and the same for each of its characters."""
-        text, ends, owners = _padded(words.to_pylist(), self.order)
-        found = -np.bincount(owners, self.predictor.log_likelihood(characters(text), ends, self.order) if text else None, len(words))
+        text, ends, owners = _padded(words.to_pylist(), ORDER)
+        found = -np.bincount(owners, self.predictor.log_likelihood(characters(text), ends, ORDER) if text else None, len(words))
         return found, found / np.maximum(np.bincount(owners, minlength=len(words)), 1)
 
     def __call__(self, words: pa.Array) -> np.ndarray:

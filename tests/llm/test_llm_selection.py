@@ -219,3 +219,16 @@ def test_near_vectors(spark, monkeypatch, interval):
 
 def test_no_vectors(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_spelling_is_judged_by_sequences_of_one_length_however_many_there_are(spark, judged_rows, monkeypatch):
+    docs, lengths, train = frame(spark, judged_rows[0][:40]), [], language_model.train
+
+    def recorded(texts, order):
+        lengths.append(order)
+        return train(texts, order)
+
+    monkeypatch.setattr(language_model, "train", recorded)
+    monkeypatch.setattr(type(docs), "count", lambda self: 10**9)
+    language_model.Speller(docs, docs)
+    assert lengths == [language_model.ORDER]
