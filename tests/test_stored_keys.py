@@ -80,10 +80,15 @@ def test_version_numbers_do_not_come_back(spark, tmp_path):
     assert store.next_version() == 5
 
 
-def test_tasks_of_an_append_take_few_rows_each(spark, odd_dir, monkeypatch):
-    name = "spark.sql.shuffle.partitions"
-    given, expected = spark.conf.get(name), ingest_plans.append_encoded_events(spark, odd_dir)
+def test_tasks_of_an_append_take_few_rows_each(spark, tmp_path, monkeypatch):
+    spark.sql("""SELECT concat('1,2,"GET",2026-03-02 10:00:00.000000,', id % 900, ',', 5 + id % 7, ',3,4,NULL') AS value
+                 FROM range(2000)""").write.parquet(str(tmp_path / "click_lines.parquet"))
+    stored = spark.sql("""SELECT 'g' AS gen_dir, '1' AS part_dir, 1 AS src, 2 AS dest, 'GET' AS method, timestamp'2026-03-02 10:00:00Z' AS ts,
+                          id % 300 AS key, 1L AS size, 3 AS referral, 4 AS agent, 0 AS cluster FROM range(600)""")
+    stored.write.parquet(str(tmp_path / "event_archive.parquet"))
     monkeypatch.setattr(session, "ROWS_A_TASK", 50)
-    found = ingest_plans.append_encoded_events(spark, odd_dir)
-    assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
-    assert len(found.inputFiles()) > int(given) == int(spark.conf.get(name))
+    given = spark.conf.get("spark.sql.shuffle.partitions")
+    found = ingest_plans.append_encoded_events(spark, str(tmp_path))
+    least = {k: min(5 + i % 7 for i in range(k, 2000, 900)) for k in range(300, 900)}
+    assert {r["key"]: r["size"] for r in found.collect()} == least and found.count() == len(least)
+    assert len(found.inputFiles()) > int(given) == int(spark.conf.get("spark.sql.shuffle.partitions"))
