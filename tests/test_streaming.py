@@ -165,7 +165,19 @@ def test_dashboard_over_batches_counts_each_kept_click_once(spark, sf_dir, scrat
     assert _sorted_rows(board.by_source.read()) == _sorted_rows(rollups.events_by_second(everything))
 
 
-def test_all_cores_share_each_batch_of_the_recovery_drill(spark, odd_dir, monkeypatch):
+def test_all_cores_share_each_batch_of_the_recovery_drill(spark, tmp_path, monkeypatch):
+    made_up = {
+        "click_log": """SELECT 1 AS src, if(id % 5 = 0, 'http://b', 'http://a') AS dest, 'GET' AS method,
+                        timestamp'2026-03-02 10:00:00Z' AS ts, id % 150 AS key, 1L AS size, '' AS referral, 'x' AS agent FROM range(200)""",
+        "dest_lines": "SELECT 0L AS line_no, 'http://a' AS line",
+        "agent_lines": "SELECT 0L AS line_no, 'x' AS line",
+        "event_archive": """SELECT 'g' AS gen_dir, '1' AS part_dir, 1 AS src, 0 AS dest, 'GET' AS method, timestamp'2026-03-02 10:00:00Z' AS ts,
+                            1L AS key, 1L AS size, 1 AS referral, 0 AS agent, 0 AS cluster""",
+        "centre_versions": """SELECT 1L AS version, 6 AS id, 0 AS src, 0 AS dest, 0 AS referral, 0 AS agent,
+                              timestamp'2026-03-01 00:00:00Z' AS staged_at, timestamp'2026-03-01 00:00:00Z' AS promoted_at""",
+    }
+    for name, rows in made_up.items():
+        spark.sql(rows).write.parquet(str(tmp_path / f"{name}.parquet"))
     files = []
 
     def read(*args, **options):
@@ -173,6 +185,7 @@ def test_all_cores_share_each_batch_of_the_recovery_drill(spark, odd_dir, monkey
         return read_stream(*args, **options)
 
     monkeypatch.setattr(jobs, "read_stream", read)
-    found = jobs.stream_ingest_replay(spark, odd_dir)
-    assert found.count() == tables.read_click_log(spark, odd_dir).count()
+    found = jobs.stream_ingest_replay(spark, str(tmp_path)).groupBy("output", "reason", "cluster").count()
+    assert set(map(tuple, found.collect())) == {
+        ("events", None, 6, 119), ("quarantine", "unknown_dest", None, 40), ("quarantine", "stored_key", None, 2), ("quarantine", "duplicate_key", None, 39)}
     assert len(files) == 2 and min(files) >= spark.sparkContext.defaultParallelism
