@@ -44,6 +44,40 @@ def given_id(column: Column) -> Column:
     return F.when(column != F.lit(NO_ID), column)
 
 
+class Members:
+    """Tells exactly which ids are in a table, where the rows with these ids are read.
+
+    So long texts need no shuffle to find out whether they are wanted. Each id
+    has a place in a bit set of fixed size. The ids of ``known`` that are not in the table
+    but share a place with one that is are listed apart.
+    """
+
+    PLACES = 1 << 26
+
+    def __init__(self, ids: DataFrame, known: DataFrame) -> None:
+        context, bits = ids.sparkSession.sparkContext, np.zeros(self.PLACES // 64, np.int64)
+        place = ids.select(self._place().alias("place"))
+        found = place.groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")).toArrow()
+        bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+        self.shared = context.broadcast((bits, np.zeros(0, np.int64)))
+        alike = known.select("id").distinct().join(ids, "id", "left_anti").where(self.holds())
+        self.shared = context.broadcast((bits, np.sort(alike.toArrow()["id"].to_numpy())))
+
+    def _place(self) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(self.PLACES))
+
+    def holds(self) -> Column:
+        """Whether the column ``id`` of a row is in the table."""
+        shared = self.shared
+
+        @F.arrow_udf("boolean")
+        def of(ids: pa.Array, places: pa.Array) -> pa.Array:
+            (bits, others), place, own = shared.value, places.to_numpy(), ids.to_numpy()
+            return pa.array((bits[place >> 6] >> (place & 63) & 1).astype(bool) & ~np.isin(own, others))
+
+        return of("id", self._place())
+
+
 def per_batch(rows: Callable[[pa.RecordBatch], Iterable[dict[str, list]]],
               schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function from one that turns a batch into column dictionaries."""

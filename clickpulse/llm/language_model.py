@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import given_id, id_or_least, saved
+from clickpulse.llm.common import Members, given_id, id_or_least, saved
 from clickpulse.llm.repeats import slice_hashes
 from clickpulse.llm.word_model import WordModel, discounted, pieces, score_documents, split
 
@@ -215,10 +215,11 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     docs = docs.select(id_or_least().alias("id"), F.xxhash64(id_or_least(), "text").alias("row"),
                        F.coalesce("lang", F.lit("")).alias("lang"), "text")
     good = labels.where((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).select(id_or_least().alias("id")).distinct()
-    good = good.withColumn("held_out", F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
-    trusted = docs.join(good.where("not held_out"), "id", "left_semi")
-    about = docs.select("row", "id", "lang").distinct().join(good, "id", "left")
-    speller = Speller(trusted, docs.join(good.where("held_out"), "id", "left_semi"))
+    held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    about = docs.select("row", "id", "lang").distinct().join(good.withColumn("held_out", held_out), "id", "left")
+    is_good = Members(good, docs).holds()
+    trusted = docs.where(~held_out).where(is_good)
+    speller = Speller(trusted, docs.where(held_out).where(is_good))
     spelling = docs.sparkSession.sparkContext.broadcast(speller)
     scores = saved(about.join(score_documents(docs, WordModel(trusted), lambda words: spelling.value(words)), "row"), "surprise")
     return _decide(scores, quantile)

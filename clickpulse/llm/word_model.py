@@ -11,6 +11,7 @@ filter lets more pairs through and changes no result.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ START, END = 1, 2
 PIECE = 2 << 20
 #: Words, and pairs, whose weights every task gets.
 FREQUENT = 500_000
-#: Words up to which their probabilities are sent to all tasks that weigh pairs; more are joined by a shuffle.
+#: Words whose probabilities are sent to all tasks that weigh pairs. Pairs with another word are shuffled to find them.
 WORDS = 4_000_000
 #: Bits of the filter of known pairs.
 BITS = 1 << 27
@@ -153,21 +154,38 @@ class WordModel:
                 F.coalesce(F.log(p / F.lit(rest)), F.lit(0.0)).cast("float").alias("gain"),
                 F.coalesce(F.log(F.col("free") / F.col("total")), F.lit(0.0)).cast("float").alias("backoff")),
             "words", "zstd")
-        self.near = F.broadcast if self.words.count() <= WORDS else lambda table: table
         self.discount = discount
+        known = self.words.where(F.col("n") >= _least_frequent(self.words, WORDS)).select("id", "free", "p").toArrow().sort_by("id")
+        free = Lookup(known["id"].to_numpy().view(np.uint64), np.nan_to_num(known["free"].to_numpy()))
+        p = copy(free)  # of the same words
+        p.values = np.append(np.nan_to_num(known["p"].to_numpy()), np.float32(0))
+        self.shared = docs.sparkSession.sparkContext.broadcast((free, p))
 
     def weights(self, which: Column) -> DataFrame:
-        """``before``, ``word`` and ``weight`` of some pairs."""
-        before = self.near(self.words.where("free is not null").select(F.col("id").alias("before"), "free"))
-        word = self.near(self.words.where("p is not null").select(F.col("id").alias("word"), "p"))
-        weight = F.log1p((F.col("n") - self.discount) / (F.col("free") * F.col("p")))
-        return self.pairs.where(which).join(before, "before").join(word, "word").select("before", "word", weight.cast("float").alias("weight"))
+        """``before``, ``word`` and ``weight`` of some pairs.
 
+        Every task has the probabilities of the most frequent words. Only pairs
+        with another word are shuffled to find theirs.
+        """
+        shared = self.shared
 
-def _least_frequent(counts: DataFrame) -> int:
-    """The least ``n`` that at most ``FREQUENT`` rows reach."""
+        @F.arrow_udf("float")
+        def product(before: pa.Array, word: pa.Array) -> pa.Array:
+            free, p = (values(ids.to_numpy().view(np.uint64))[1] for values, ids in zip(shared.value, (before, word), strict=True))
+            return pa.array(free * p, pa.float32(), mask=(free == 0) | (p == 0))
+
+        pairs = self.pairs.where(which).withColumn("product", product("before", "word"))
+        before = self.words.where("free is not null").select(F.col("id").alias("before"), "free")
+        word = self.words.where("p is not null").select(F.col("id").alias("word"), "p")
+        others = pairs.where("product is null").drop("product").join(before, "before").join(word, "word").withColumn("product", F.col("free") * F.col("p"))
+        weight = F.log1p((F.col("n") - self.discount) / F.col("product")).cast("float").alias("weight")
+        return pairs.where("product is not null").select("before", "word", weight).unionByName(others.select("before", "word", weight))
+
+
+def _least_frequent(counts: DataFrame, most: int) -> int:
+    """The least ``n`` that at most ``most`` rows reach."""
     capped = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().toArrow().sort_by([("n", "descending")])
-    within = np.cumsum(capped["count"].to_numpy()) <= FREQUENT
+    within = np.cumsum(capped["count"].to_numpy()) <= most
     return int(capped["n"].to_numpy()[within].min(initial=10_001))
 
 
@@ -208,13 +226,23 @@ def _filter(pairs: DataFrame, buckets: int) -> np.ndarray:
     return out
 
 
-#: ``home`` is the task that adds up all that is found for one piece of documents.
-SENT = pa.schema([("bucket", pa.int32()), ("home", pa.int32()), *((name, pa.binary()) for name in ("hashes", "weights", "owners", "rows", "sums"))])
-SENT_COLUMNS = "bucket int, home int, hashes binary, weights binary, owners binary, rows binary, sums binary"
-SUMS = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("sums", pa.binary())])
+#: ``piece`` names a piece of documents and the task that adds up all that is found for it. ``owners`` are places in the piece.
+SENT = pa.schema([("bucket", pa.int32()), ("piece", pa.int64()), *((name, pa.binary()) for name in ("hashes", "weights", "owners", "rows", "sums"))])
+SENT_COLUMNS = "bucket int, piece long, hashes binary, weights binary, owners binary, rows binary, sums binary"
+SUMS = pa.schema([("bucket", pa.int32()), ("piece", pa.int64()), *((name, pa.binary()) for name in ("owners", "rows", "sums"))])
+SUMS_COLUMNS = "bucket int, piece long, owners binary, rows binary, sums binary"
 VALUES = ("weight", "letters", "odd", "characters", "words")
 
 
+def _steps(places: np.ndarray) -> bytes:
+    """Ascending places as the steps between them, which compress well."""
+    return np.diff(places, prepend=places.dtype.type(0)).astype("<u2").tobytes()
+
+
+def _places(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, "<u2"), dtype=np.int64)
+
+
 def _row(schema: pa.Schema, bucket: int, part: dict[str, bytes | int]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: [bucket if name == "bucket" else part.get(name)] for name in schema.names}, schema=schema)
 
@@ -227,7 +255,7 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
     """
     spark, unseen = docs.sparkSession, model.unseen
     buckets = partitions(spark)
-    word_limit, pair_limit = _least_frequent(model.words), _least_frequent(model.pairs)
+    word_limit, pair_limit = _least_frequent(model.words, FREQUENT), _least_frequent(model.pairs, FREQUENT)
     single = (F.col("gain") + F.col("backoff")).alias("weight")
     marks = {r["id"]: r for r in model.words.where(F.col("id").isin(START, END)).collect()}
     around = (marks[START]["backoff"] + marks[END]["gain"]) if len(marks) == 2 else 0.0
@@ -241,6 +269,9 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
     def bucket_of(hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(buckets)).astype(np.int64)
 
+    def home_of(piece: int) -> int:
+        return piece % buckets
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = pair_hash(*(batch.column(x).to_numpy().view(np.uint64) for x in ("before", "word")))
@@ -264,8 +295,8 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
             length = pc.fill_null(pc.utf8_length(pc.utf8_trim_whitespace(texts)), 0).to_numpy(zero_copy_only=False)
             sums = np.stack([total, *spelled, length, n], axis=1).astype("<f8")
             rows = batch.column("row").to_numpy().astype("<i8")
-            home = int(bucket_of(mixed(rows[:1].view(np.uint64)))[0])
-            yield _row(SENT, home, {"home": home, "rows": rows.tobytes(), "sums": sums.tobytes()})
+            piece = int(slice_hashes(rows.view(np.uint8), np.zeros(1, np.int64), np.array([rows.nbytes])).view(np.int64)[0])
+            yield _row(SENT, home_of(piece), {"piece": piece, "rows": rows.tobytes(), "sums": sums.tobytes()})
             place = (hashes // np.uint64(buckets) % np.uint64(part)).astype(np.int64)
             maybe = ~common & ((known[bucket_of(hashes), place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
             hashes = np.concatenate([hashes[maybe], pair_hash(np.zeros(1, np.uint64), ids)[codes[~found[codes]]]])
@@ -273,37 +304,37 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
             order = np.argsort(owner, kind="stable")
             hashes, owner = hashes[order], owner[order]
             for bucket, sent in by_bucket(bucket_of(hashes), hashes=_short(hashes, 3), owners=owner.astype("<u2")):
-                some = np.bincount(np.frombuffer(sent["owners"], "<u2"), minlength=size)
-                yield _row(SENT, bucket, sent | {"home": home, "owners": some[some > 0].astype("<u4").tobytes(), "rows": rows[some > 0].tobytes()})
+                yield _row(SENT, bucket, sent | {"piece": piece, "owners": _steps(np.frombuffer(sent["owners"], "<u2"))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches, schema=SENT)
         given, asked = table.filter(pc.is_valid(table["weights"])), table.filter(pc.is_valid(table["owners"]))
-        for one in table.filter(pc.is_valid(table["sums"])).to_pylist():
+        for one in table.filter(pc.is_valid(table["sums"])).select(["bucket", "piece", "rows", "sums"]).to_pylist():
             yield _row(SUMS, one["bucket"], one)
         weight = Lookup(_long(joined(given, "hashes", np.uint8), 3), joined(given, "weights", "<f4"))
         for one in asked.to_batches(max_chunksize=1):
-            hashes, owners, rows = (np.frombuffer(one.column(x)[0].as_py(), kind) for x, kind in (("hashes", np.uint8), ("owners", "<u4"), ("rows", "<i8")))
-            sums = np.bincount(np.repeat(np.arange(len(rows)), owners), weight(_long(hashes, 3))[1], len(rows))
-            if (some := sums != 0).any():
-                yield _row(SUMS, one.column("home")[0].as_py(), {"rows": rows[some].tobytes(), "sums": sums[some].astype("<f4").tobytes()})
+            piece, hashes, owners = (one.column(x)[0].as_py() for x in ("piece", "hashes", "owners"))
+            sums = np.bincount(_places(owners), weight(_long(np.frombuffer(hashes, np.uint8), 3))[1])
+            if len(some := np.flatnonzero(sums)):
+                yield _row(SUMS, home_of(piece), {"piece": piece, "owners": _steps(some), "sums": sums[some].astype("<f4").tobytes()})
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole, some = [], []
         for batch in batches:
-            for rows, sums in zip(batch.column("rows").to_pylist(), batch.column("sums").to_pylist(), strict=True):
-                (some if len(sums) < len(rows) else whole).append((np.frombuffer(rows, "<i8"), sums))
+            for one in batch.to_pylist():
+                (some if one["owners"] else whole).append(one)
         if not whole:
             return
-        rows, which = np.unique(np.concatenate([r for r, _ in whole]), return_inverse=True)
-        values = np.concatenate([np.frombuffer(s, "<f8").reshape(-1, len(VALUES)) for _, s in whole])
-        sums = np.stack([np.bincount(which, x, len(rows)) for x in values.T])
-        for own, more in some:
-            np.add.at(sums[0], np.searchsorted(rows, own), np.frombuffer(more, "<f4"))
+        values = [np.frombuffer(one["sums"], "<f8").reshape(-1, len(VALUES)).copy() for one in whole]
+        of_piece = dict(zip((one["piece"] for one in whole), values, strict=True))
+        for one in some:
+            of_piece[one["piece"]][_places(one["owners"]), 0] += np.frombuffer(one["sums"], "<f4")
+        rows, which = np.unique(np.concatenate([np.frombuffer(one["rows"], "<i8") for one in whole]), return_inverse=True)
+        sums = [np.bincount(which, x, len(rows)) for x in np.concatenate(values).T]
         yield pa.RecordBatch.from_pydict({"row": rows} | dict(zip(VALUES, sums, strict=True)))
 
     singles = model.words.where(F.col("n") < word_limit).select(F.lit(0).cast("long").alias("before"), F.col("id").alias("word"), single)
     sent = model.weights(rare).unionByName(singles).mapInArrow(deal, SENT_COLUMNS).unionByName(docs.select("row", "text").mapInArrow(ask, SENT_COLUMNS))
-    sums = to_buckets(to_buckets(sent).mapInArrow(add, "bucket int, rows binary, sums binary"))
+    sums = to_buckets(to_buckets(sent).mapInArrow(add, SUMS_COLUMNS))
     scores = sums.mapInArrow(total, ", ".join(["row long", *(f"{x} double" for x in VALUES)]))
     return scores.groupBy("row").agg((-F.sum("weight")).alias("surprise"), *(F.sum(x).alias(x) for x in VALUES[1:]))

@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from corpus_rows import documents, frame, least_first
+from pyspark.sql import functions as F
 
 from clickpulse.llm import contamination, language_model, vectors, word_model
+from clickpulse.llm.common import Members
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -102,6 +104,42 @@ def test_scores_equal_a_plain_model(spark, judged_rows, monkeypatch, limits):
     assert {r["row"]: (r["letters"], r["words"]) for r in found}[2] == (len(texts[2].split()),) * 2
 
 
+def test_pairs_weigh_the_same_however_many_words_all_tasks_know(spark, judged_rows, monkeypatch):
+    """There is one way at every size: no table of words is broadcast while there are few."""
+    docs, found = frame(spark, judged_rows[0][:60]), []
+    monkeypatch.setattr(F, "broadcast", lambda table: pytest.fail("a table is broadcast"))
+    for words in (0, 30, 4_000_000):
+        monkeypatch.setattr(word_model, "WORDS", words)
+        weights = word_model.WordModel(docs).weights(F.lit(True)).collect()
+        found.append({(r["before"], r["word"]): r["weight"] for r in weights})
+        assert len(weights) == len(found[0]) > 100
+    assert found[1] == pytest.approx(found[0], rel=1e-5)
+    assert found[2] == pytest.approx(found[0], rel=1e-5)
+
+
+@pytest.mark.parametrize("places", [64, 1 << 26])
+def test_members_are_told_exactly(spark, monkeypatch, places):
+    monkeypatch.setattr(Members, "PLACES", places)
+    known = spark.createDataFrame([(i,) for i in [*range(-300, 300), 5, 7, -(2**63)]], "id long")
+    members = Members(known.where("id % 3 = 0"), known)
+    assert sorted(r["id"] for r in known.where(members.holds()).collect()) == list(range(-300, 300, 3))
+    assert known.where(Members(known.limit(0), known).holds()).count() == 0
+
+
+def test_trusted_texts_are_found_without_a_shuffle(spark, judged_rows, monkeypatch):
+    plans = []
+
+    def recorded(trusted, held_out):
+        plans.extend(x._jdf.queryExecution().executedPlan().toString() for x in (trusted, held_out))
+        raise StopIteration
+
+    monkeypatch.setattr(language_model, "Speller", recorded)
+    with pytest.raises(StopIteration):
+        language_model.judge(frame(spark, judged_rows[0]), spark.createDataFrame([(1, 1, 0)], LABELS))
+    assert len(plans) == 2
+    assert not any("Join" in plan for plan in plans)
+
+
 def test_normal_words_in_senseless_order_are_rejected(spark):
     draw = random.Random(6)
     kinds = [[a + b + c for a in "bdfgk" for b in "aeiou" for c in end] for end in ("n", "r", "s", "t")]
