@@ -38,6 +38,8 @@ ODD = 0.999
 ODD_PRIOR = 100
 #: Share of trusted documents of a language that have no larger share of odd words than a document may have.
 ODD_QUANTILE = 0.998
+#: Words whose spelling is judged at once. Each of their characters takes some hundred bytes meanwhile.
+TOGETHER = 10_000
 
 
 def characters(text: str) -> np.ndarray:
@@ -152,9 +154,13 @@ class Speller:
 
     def surprise(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Of each word, and the same for each of its characters."""
-        text, ends, owners = _padded(words.to_pylist(), ORDER)
-        found = -np.bincount(owners, self.predictor.log_likelihood(characters(text), ends, ORDER) if text else None, len(words))
-        return found, found / np.maximum(np.bincount(owners, minlength=len(words)), 1)
+        found, sizes = np.zeros(len(words)), np.ones(len(words), np.int64)
+        for i in range(0, len(words), TOGETHER):
+            some = slice(i, i + TOGETHER)
+            text, ends, owners = _padded(words[some].to_pylist(), ORDER)
+            found[some] = -np.bincount(owners, self.predictor.log_likelihood(characters(text), ends, ORDER))
+            sizes[some] = np.bincount(owners)
+        return found, found / sizes
 
     def __call__(self, words: pa.Array) -> np.ndarray:
         found, rate = self.surprise(words)

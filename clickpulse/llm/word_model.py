@@ -121,13 +121,26 @@ def count_pairs(docs: DataFrame) -> DataFrame:
     return to_buckets(docs.select("text").mapInArrow(count, COUNTS)).mapInArrow(add, "before long, word long, n long")
 
 
-def discounted(counts: DataFrame) -> tuple[Column, list[Column]]:
-    """The discount of a count, and those of the counts 1, 2 and 3 or more, from how many counts are 1 to 4."""
+def discounts(counts: DataFrame) -> list[float]:
+    """The discounts of the counts 1, 2 and 3 or more, from how many counts are 1 to 4."""
     n1, n2, n3, n4 = (max(x, 1) for x in counts.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first())
     y = n1 / (n1 + 2 * n2)
-    by_count = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    columns = [F.lit(d) for d in by_count]
-    return F.when(F.col("n") == 1, columns[0]).when(F.col("n") == 2, columns[1]).otherwise(columns[2]), columns
+    return [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+
+
+def discount_of(by_count: list[float]) -> Column:
+    """The discount of the count ``n``."""
+    return F.when(F.col("n") == 1, by_count[0]).when(F.col("n") == 2, by_count[1]).otherwise(by_count[2])
+
+
+def discounted(counts: DataFrame) -> tuple[Column, list[Column]]:
+    """The discount of a count, and those of the counts 1, 2 and 3 or more."""
+    by_count = discounts(counts)
+    return discount_of(by_count), [F.lit(d) for d in by_count]
+
+
+WEIGHTS = "before long, word long, weight float"
+Batches = Iterator[pa.RecordBatch]
 
 
 class WordModel:
@@ -140,7 +153,8 @@ class WordModel:
 
     def __init__(self, docs: DataFrame) -> None:
         self.pairs = saved(count_pairs(docs), "word-pairs", "zstd")
-        discount, _ = discounted(self.pairs)
+        self.discounts = discounts(self.pairs)
+        discount = discount_of(self.discounts)
         histories = self.pairs.groupBy(F.col("before").alias("id")).agg(F.sum("n").alias("total"), F.sum(discount).alias("free"))
         words = saved(self.pairs.groupBy(F.col("word").alias("id")).agg(F.count("*").alias("n")), "words", "zstd")
         below, _ = discounted(words)
@@ -154,32 +168,41 @@ class WordModel:
                 F.coalesce(F.log(p / F.lit(rest)), F.lit(0.0)).cast("float").alias("gain"),
                 F.coalesce(F.log(F.col("free") / F.col("total")), F.lit(0.0)).cast("float").alias("backoff")),
             "words", "zstd")
-        self.discount = discount
         known = self.words.where(F.col("n") >= _least_frequent(self.words, WORDS)).select("id", "free", "p").toArrow().sort_by("id")
         free = Lookup(known["id"].to_numpy().view(np.uint64), np.nan_to_num(known["free"].to_numpy()))
         p = copy(free)  # of the same words
         p.values = np.append(np.nan_to_num(known["p"].to_numpy()), np.float32(0))
         self.shared = docs.sparkSession.sparkContext.broadcast((free, p))
 
-    def weights(self, which: Column) -> DataFrame:
-        """``before``, ``word`` and ``weight`` of some pairs.
+    def weights(self, which: Column, then: Callable[[Batches], Batches] = lambda found: found, columns: str = WEIGHTS) -> DataFrame:
+        """``before``, ``word`` and ``weight`` of some pairs, or the ``columns`` that ``then`` makes of them in the same task.
 
         Every task has the probabilities of the most frequent words. Only pairs
         with another word are shuffled to find theirs.
         """
-        shared = self.shared
+        shared, discount = self.shared, np.array(self.discounts)
+
+        def product(batch: pa.RecordBatch) -> np.ndarray:
+            free, p = (values(batch.column(x).to_numpy().view(np.uint64))[1] for values, x in zip(shared.value, ("before", "word"), strict=True))
+            return free * p
+
+        def weighed(batches: Batches) -> Batches:
+            for batch in batches:
+                found = product(batch)
+                known, n = found > 0, batch.column("n").to_numpy()
+                weight = np.log1p((n - discount[np.minimum(n, 3) - 1])[known] / found[known]).astype(np.float32)
+                yield pa.RecordBatch.from_pydict({x: batch.column(x).to_numpy()[known] for x in ("before", "word")} | {"weight": weight})
 
-        @F.arrow_udf("float")
-        def product(before: pa.Array, word: pa.Array) -> pa.Array:
-            free, p = (values(ids.to_numpy().view(np.uint64))[1] for values, ids in zip(shared.value, (before, word), strict=True))
-            return pa.array(free * p, pa.float32(), mask=(free == 0) | (p == 0))
+        def unknown(batches: Batches) -> Batches:
+            for batch in batches:
+                yield batch.filter(pa.array(product(batch) == 0))
 
-        pairs = self.pairs.where(which).withColumn("product", product("before", "word"))
+        pairs = self.pairs.where(which)
         before = self.words.where("free is not null").select(F.col("id").alias("before"), "free")
         word = self.words.where("p is not null").select(F.col("id").alias("word"), "p")
-        others = pairs.where("product is null").drop("product").join(before, "before").join(word, "word").withColumn("product", F.col("free") * F.col("p"))
-        weight = F.log1p((F.col("n") - self.discount) / F.col("product")).cast("float").alias("weight")
-        return pairs.where("product is not null").select("before", "word", weight).unionByName(others.select("before", "word", weight))
+        weight = F.log1p((F.col("n") - discount_of(self.discounts)) / (F.col("free") * F.col("p"))).cast("float").alias("weight")
+        others = pairs.mapInArrow(unknown, pairs.schema).join(before, "before").join(word, "word").select("before", "word", weight)
+        return pairs.mapInArrow(lambda batches: then(weighed(batches)), columns).unionByName(others.mapInArrow(then, columns))
 
 
 def _least_frequent(counts: DataFrame, most: int) -> int:
@@ -334,7 +357,8 @@ def score_documents(docs: DataFrame, model: WordModel, spelling: Spelling) -> Da
         yield pa.RecordBatch.from_pydict({"row": rows} | dict(zip(VALUES, sums, strict=True)))
 
     singles = model.words.where(F.col("n") < word_limit).select(F.lit(0).cast("long").alias("before"), F.col("id").alias("word"), single)
-    sent = model.weights(rare).unionByName(singles).mapInArrow(deal, SENT_COLUMNS).unionByName(docs.select("row", "text").mapInArrow(ask, SENT_COLUMNS))
+    given = model.weights(rare, deal, SENT_COLUMNS).unionByName(singles.mapInArrow(deal, SENT_COLUMNS))
+    sent = given.unionByName(docs.select("row", "text").mapInArrow(ask, SENT_COLUMNS))
     sums = to_buckets(to_buckets(sent).mapInArrow(add, SUMS_COLUMNS))
     scores = sums.mapInArrow(total, ", ".join(["row long", *(f"{x} double" for x in VALUES)]))
     return scores.groupBy("row").agg((-F.sum("weight")).alias("surprise"), *(F.sum(x).alias(x) for x in VALUES[1:]))

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import documents, frame, least_first
 from pyspark.sql import functions as F
@@ -270,3 +271,29 @@ def test_spelling_is_judged_by_sequences_of_one_length_however_many_there_are(sp
     monkeypatch.setattr(type(docs), "count", lambda self: 10**9)
     language_model.Speller(docs, docs)
     assert lengths == [language_model.ORDER]
+
+
+def test_pairs_are_weighed_and_passed_on_by_one_python_process_a_task(spark, judged_rows):
+    """Each further one would hold the words' probabilities once more."""
+    model = word_model.WordModel(frame(spark, judged_rows[0][:60]))
+    seen = model.weights(F.lit(True), lambda batches: (batch.select(["word"]) for batch in batches), "word long")
+    assert seen.count() == model.pairs.count()
+    plan = model.weights(F.lit(True))._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan
+
+
+def test_spelling_is_judged_in_blocks_of_words(spark, judged_rows, monkeypatch):
+    docs, sizes, found = frame(spark, judged_rows[0][:60]), [], language_model.Predictor.log_likelihood
+    speller = language_model.Speller(docs, docs)
+    words = pa.array(sorted({word for row in judged_rows[0] for word in row[1].split()}))
+    whole = speller.surprise(words)
+
+    def recorded(self, data, ends, order):
+        sizes.append(len(data))
+        return found(self, data, ends, order)
+
+    monkeypatch.setattr(language_model.Predictor, "log_likelihood", recorded)
+    monkeypatch.setattr(language_model, "TOGETHER", 7, raising=False)
+    assert np.array_equal(speller.surprise(words), whole)
+    assert max(sizes) <= 7 * (max(map(len, words.to_pylist())) + language_model.ORDER) + language_model.ORDER
+    assert speller.surprise(words[:0])[0].tolist() == []
