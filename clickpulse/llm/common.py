@@ -47,35 +47,46 @@ def given_id(column: Column) -> Column:
 class Members:
     """Tells exactly which ids are in a table, where the rows with these ids are read.
 
-    So long texts need no shuffle to find out whether they are wanted. Each id
-    has a place in a bit set of fixed size. The ids of ``known`` that are not in the table
-    but share a place with one that is are listed apart.
+    So long texts need no shuffle to find out whether they are wanted, and no
+    Python process besides the one that works on them. Each id has a place in
+    a bit set with 64 to 128 places for each row of ``known``, and ``PLACES`` at
+    most. The ids of ``known`` that are not in the table but share a place with
+    one that is are listed apart, in short lists.
     """
 
     PLACES = 1 << 26
+    LISTS = 1 << 12
 
     def __init__(self, ids: DataFrame, known: DataFrame) -> None:
-        context, bits = ids.sparkSession.sparkContext, np.zeros(self.PLACES // 64, np.int64)
+        self.places = min(self.PLACES, 64 << known.count().bit_length())
+        bits = np.zeros(self.places // 64, np.int64)
         place = ids.select(self._place().alias("place"))
         found = place.groupBy(F.expr("place div 64").alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")).toArrow()
         bits[found["at"].to_numpy()] = found["bits"].to_numpy()
-        self.shared = context.broadcast((bits, np.zeros(0, np.int64)))
+        self.bits, self.others = self._one_row(ids.sparkSession, bits, np.array([0, len(bits)])), None
         alike = known.select("id").distinct().join(ids, "id", "left_anti").where(self.holds())
-        self.shared = context.broadcast((bits, np.sort(alike.toArrow()["id"].to_numpy())))
+        others = alike.select("id", self._list().alias("list")).toArrow().sort_by("list")
+        if len(others):
+            ends = np.cumsum(np.bincount(others["list"].to_numpy(), minlength=self.LISTS))
+            self.others = self._one_row(ids.sparkSession, others["id"].to_numpy(), np.append(0, ends))
+
+    @staticmethod
+    def _one_row(spark: SparkSession, values: np.ndarray, cuts: np.ndarray) -> DataFrame:
+        """A table whose only value is the list of the parts between the cuts."""
+        parts = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))
+        return spark.createDataFrame(pa.table({"parts": pa.ListArray.from_arrays(pa.array([0, len(parts)], pa.int32()), parts)}))
 
     def _place(self) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(self.PLACES))
+        return F.pmod(F.xxhash64("id"), F.lit(self.places))
+
+    def _list(self) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(1)), F.lit(self.LISTS)).cast("int")
 
     def holds(self) -> Column:
         """Whether the column ``id`` of a row is in the table."""
-        shared = self.shared
-
-        @F.arrow_udf("boolean")
-        def of(ids: pa.Array, places: pa.Array) -> pa.Array:
-            (bits, others), place, own = shared.value, places.to_numpy(), ids.to_numpy()
-            return pa.array((bits[place >> 6] >> (place & 63) & 1).astype(bool) & ~np.isin(own, others))
-
-        return of("id", self._place())
+        place = self._place()
+        held = F.getbit(F.get(F.get(self.bits.scalar(), F.lit(0)), F.floor(place / 64).cast("int")), (place % 64).cast("int")) == 1
+        return held if self.others is None else held & ~F.array_contains(F.get(self.others.scalar(), self._list()), F.col("id"))
 
 
 def per_batch(rows: Callable[[pa.RecordBatch], Iterable[dict[str, list]]],

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.common import Members, given_id, id_or_least, saved
 from clickpulse.llm.repeats import slice_hashes
-from clickpulse.llm.word_model import WordModel, discounted, pieces, score_documents, split
+from clickpulse.llm.word_model import PIECE, WordModel, discounted, pieces, score_documents, split
+from clickpulse.session import settings
 
 #: Characters in the longest sequences of the spelling model.
 ORDER = 5
@@ -217,6 +218,10 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     like any other text, give the thresholds of each language: a quantile and a margin of the
     surprise, and a quantile of the share of odd words. A language without such documents has the quantile over all languages, and
     without any everything is kept. Null and empty texts are average texts.
+
+    Texts reach Python in pieces of the size in which they are worked on: ten
+    thousand at once, as is usual, take hundreds of megabytes on both sides.
+    Each step stores its result, so the files of its shuffles go when it ends.
     """
     docs = docs.select(id_or_least().alias("id"), F.xxhash64(id_or_least(), "text").alias("row"),
                        F.coalesce("lang", F.lit("")).alias("lang"), "text")
@@ -225,9 +230,11 @@ def judge(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> Dat
     about = docs.select("row", "id", "lang").distinct().join(good.withColumn("held_out", held_out), "id", "left")
     is_good = Members(good, docs).holds()
     trusted = docs.where(~held_out).where(is_good)
-    speller = Speller(trusted, docs.where(held_out).where(is_good))
-    spelling = docs.sparkSession.sparkContext.broadcast(speller)
-    scores = saved(about.join(score_documents(docs, WordModel(trusted), lambda words: spelling.value(words)), "row"), "surprise")
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE),
+                                      "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        speller = Speller(trusted, docs.where(held_out).where(is_good))
+        spelling = docs.sparkSession.sparkContext.broadcast(speller)
+        scores = saved(about.join(score_documents(docs, WordModel(trusted), lambda words: spelling.value(words)), "row"), "surprise")
     return _decide(scores, quantile)
 
 

@@ -37,10 +37,10 @@ Spelling = Callable[[pa.Array, np.ndarray], np.ndarray]
 
 
 def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches cut where their texts reach ``PIECE`` bytes; a longer text is a piece of its own."""
+    """Batches cut where their texts reach ``PIECE`` bytes. The text that reaches them is the last of its piece."""
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(np.cumsum(size) // PIECE, prepend=-1, append=-1))
+        cuts = np.flatnonzero(np.diff((np.cumsum(size) - size) // PIECE, prepend=-1, append=-1))
         for a, b in zip(cuts, cuts[1:], strict=False):
             yield batch.slice(a, b - a)
 

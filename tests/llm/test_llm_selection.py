@@ -127,6 +127,34 @@ def test_members_are_told_exactly(spark, monkeypatch, places):
     assert known.where(Members(known.limit(0), known).holds()).count() == 0
 
 
+def test_members_are_told_without_a_python_process(spark):
+    """It would stay beside the one that works on the texts, and take memory."""
+    known = spark.createDataFrame([(i,) for i in range(100)], "id long")
+    chosen = known.where(Members(known.where("id < 10"), known).holds())
+    assert chosen.count() == 10
+    assert "Python" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_reach_python_in_small_batches(spark, judged_rows, monkeypatch):
+    sizes = spark.sparkContext.accumulator(0)
+
+    def measured(batches):
+        for batch in batches:
+            sizes.add(len(batch) > 300)
+            yield batch
+
+    def recorded(trusted, held_out):
+        assert trusted.select("text").mapInArrow(measured, "text string").count() > 300
+        raise StopIteration
+
+    monkeypatch.setattr(language_model, "Speller", recorded)
+    monkeypatch.setattr(language_model, "PIECE", 10_000, raising=False)
+    docs, labels = frame(spark, judged_rows[0]).coalesce(1), spark.createDataFrame([(i, 1, 0) for i in range(600)], LABELS)
+    with pytest.raises(StopIteration):
+        language_model.judge(docs, labels)
+    assert sizes.value == 0
+
+
 def test_trusted_texts_are_found_without_a_shuffle(spark, judged_rows, monkeypatch):
     plans = []
 
